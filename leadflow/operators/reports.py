@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadflow.functions.risk import risk_factors
 from leadflow.operators.filters import created_between, open_stuck, stuck_condition
-from leadflow.schema import FUNNEL_STAGES
+from leadflow.schema import FUNNEL_STAGES, RISK_FACTORS
 
 
 def rate_aggregates() -> list[Column]:
@@ -291,3 +292,21 @@ def score_calibration(df: DataFrame, bins: int = 10) -> DataFrame:
     return (F.broadcast(all_bins).join(agg, F.col("bin") == F.col("b"), "left")
             .select("bin", F.coalesce("leads", F.lit(0)).cast("bigint").alias("leads"),
                     "mean_probability", "observed_rate"))
+
+
+def risk_factor_summary(df: DataFrame) -> DataFrame:
+    """Open leads per counselor carrying each risk factor, and those carrying none.
+
+    One aggregation per counselor counts every factor at once; its single
+    row per counselor is then stacked into five (factor, leads) rows.
+    """
+    flagged = df.where(F.col("converted") == 0).withColumn("_risks", risk_factors())
+    counts = [F.count_if(F.array_contains("_risks", f)).alias(f"f{i}")
+              for i, f in enumerate(RISK_FACTORS)]
+    agg = flagged.groupBy("counselor_id").agg(
+        *counts, F.count_if(F.size("_risks") == 0).alias("none"))
+    entries = [F.struct(F.lit(f).alias("factor"), F.col(f"f{i}").alias("leads"))
+               for i, f in enumerate(RISK_FACTORS)]
+    entries.append(F.struct(F.lit("none").alias("factor"), F.col("none").alias("leads")))
+    return agg.select("counselor_id", F.explode(F.array(*entries)).alias("e")).select(
+        "counselor_id", "e.factor", F.col("e.leads").cast("bigint").alias("leads"))

@@ -94,6 +94,11 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.score_calibration(leads(spark, data_dir))
 
 
+def risk_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per counselor, open leads carrying each risk factor and those carrying none."""
+    return reports.risk_factor_summary(leads(spark, data_dir))
+
+
 def top_leads_per_counselor(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Each counselor's k most promising open scored leads."""
     return worklists.top_leads_per_counselor(leads(spark, data_dir), k)
@@ -224,3 +229,21 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY counselor_id
       FROM crm_leads WHERE converted = 0 AND conversion_probability IS NOT NULL) t
 WHERE rank <= 20
 """
+
+RISK_FACTOR_SUMMARY_SQL = """
+WITH o AS (SELECT counselor_id,
+             coalesce(days_in_inquiry_stage, 0) > 14 OR coalesce(days_in_engagement_stage, 0) > 14 AS s,
+             response_time_hours IS NULL OR isnan(response_time_hours) AS r,
+             coalesce(form_completion_percentage, 0) < 30 AS f,
+             coalesce(total_calls, 0) + coalesce(total_whatsapp_messages, 0)
+               + coalesce(total_emails, 0) < 3 AS e
+           FROM crm_leads WHERE converted = 0),
+g AS (SELECT counselor_id, count(*) FILTER (WHERE s) AS n1, count(*) FILTER (WHERE r) AS n2,
+             count(*) FILTER (WHERE f) AS n3, count(*) FILTER (WHERE e) AS n4,
+             count(*) FILTER (WHERE NOT (s OR r OR f OR e)) AS n5 FROM o GROUP BY counselor_id)
+SELECT counselor_id, 'Stuck in stage' AS factor, n1 AS leads FROM g
+UNION ALL SELECT counselor_id, 'No response', n2 FROM g
+UNION ALL SELECT counselor_id, 'Low form completion', n3 FROM g
+UNION ALL SELECT counselor_id, 'No engagement', n4 FROM g
+UNION ALL SELECT counselor_id, 'none', n5 FROM g
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +64,18 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh, never reused folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def utc_time_zone(spark: SparkSession):
+    """Run a block with the session time zone set to UTC, then restore it.
+
+    Wall-clock timestamps (without time zone) become event times by reading
+    them as UTC; a streaming query captures the setting when it starts.
+    """
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -22,6 +22,7 @@ CASES = [
     (reports.conversion_by_stage, reports.CONVERSION_BY_STAGE_SQL),
     (reports.score_calibration, reports.SCORE_CALIBRATION_SQL),
     (reports.top_leads_per_counselor, reports.TOP_LEADS_PER_COUNSELOR_SQL),
+    (reports.risk_factor_summary, reports.RISK_FACTOR_SUMMARY_SQL),
 ]
 
 
