@@ -166,32 +166,38 @@ def analytics_overview(df: DataFrame, stages: DataFrame, start_date: str | None
                 F.avg("total_whatsapp_messages").alias("avg_msgs"),
                 section.alias("section")))
 
-    group_value = (F.when(F.col("section") == "source", F.col("source"))
-                   .when(F.col("section") == "city", F.col("city"))
-                   .when(F.col("section") == "course", F.col("course_interest"))
-                   .when(F.col("section") == "counselors", F.col("counselor_id")))
-    is_counselors = F.col("section") == "counselors"
-    is_monthly = F.col("section") == "monthly"
-    grouped = agg.where(F.col("section") != "funnel").select(*_overview_row(
-        section=F.col("section"), group_value=group_value,
+    # The aggregate is referenced once: a full outer join with the stage list
+    # keeps every grouped row, matches funnel rows to their stage, and adds
+    # the stages nobody is in, so the table is scanned and shuffled once.
+    stage_keys = F.broadcast(stages.select(F.col("stage").alias("_stage"),
+                                           F.lit("funnel").alias("_funnel")))
+    joined = agg.join(stage_keys, (F.col("section") == F.col("_funnel"))
+                      & (F.col("current_stage") == F.col("_stage")), "full_outer")
+    joined = joined.where(F.col("_stage").isNotNull() | (F.col("section") != "funnel"))
+    section_col = F.coalesce(F.col("section"), F.lit("funnel"))
+    is_counselors = section_col == "counselors"
+    is_monthly = section_col == "monthly"
+    is_funnel = section_col == "funnel"
+    group_value = (F.when(section_col == "source", F.col("source"))
+                   .when(section_col == "city", F.col("city"))
+                   .when(section_col == "course", F.col("course_interest"))
+                   .when(is_funnel, F.col("_stage"))
+                   .when(is_counselors, F.col("counselor_id")))
+    grouped = joined.select(*_overview_row(
+        section=section_col, group_value=group_value,
         year=F.when(is_monthly, F.col("year")), month=F.when(is_monthly, F.col("month")),
-        total_leads=F.col("total_leads"), converted_leads=F.col("converted_leads"),
-        conversion_rate=F.col("conversion_rate"),
+        total_leads=F.when(is_funnel, F.coalesce("total_leads", F.lit(0)))
+                     .otherwise(F.col("total_leads")),
+        converted_leads=F.when(~is_funnel, F.col("converted_leads")),
+        conversion_rate=F.when(~is_funnel, F.col("conversion_rate")),
         avg_form_completion=F.when(is_counselors, F.coalesce("avg_form", F.lit(0.0))),
         avg_calls=F.when(is_counselors, F.coalesce("avg_calls_", F.lit(0.0))),
         avg_whatsapp_messages=F.when(is_counselors, F.coalesce("avg_msgs", F.lit(0.0)))))
 
-    stage_counts = agg.where(F.col("section") == "funnel").select(
-        F.col("current_stage").alias("stage_key"), F.col("total_leads").alias("n"))
-    funnel = (F.broadcast(stages.select("stage", "position"))
-              .join(stage_counts, F.col("stage") == F.col("stage_key"), "left")
-              .select(*_overview_row(section=F.lit("funnel"), group_value=F.col("stage"),
-                                     total_leads=F.coalesce("n", F.lit(0)))))
-
     stuck = open_stuck(rows).select(*_overview_row(
         section=F.lit("stuck_leads"), lead_id=F.col("lead_id"),
         counselor_id=F.col("counselor_id"), current_stage=F.col("current_stage")))
-    return grouped.unionByName(funnel).unionByName(stuck)
+    return grouped.unionByName(stuck)
 
 
 def conversion_cube(df: DataFrame) -> DataFrame:
@@ -203,23 +209,16 @@ def conversion_cube(df: DataFrame) -> DataFrame:
     keys = ["source", "city", "course_interest"]
     level = F.concat(*[F.grouping(k).cast("string") for k in keys])
     cube = df.cube(*keys).agg(*rate_aggregates(), level.alias("level"))
-    detail = cube.where(F.col("level") != "111")
-    # An empty input yields no grand-total row from the cube; join it onto a
-    # one-row frame so it is always there (0 leads on empty input).
-    total = cube.where(F.col("level") == "111").select(
-        F.lit(1).alias("k"), "total_leads", "converted_leads")
-    one = df.sparkSession.range(1).select(F.lit(1).alias("k"))
-    grand = (one.join(total, "k", "left")
-             .select(F.lit(None).cast("string").alias("source"),
-                     F.lit(None).cast("string").alias("city"),
-                     F.lit(None).cast("string").alias("course_interest"),
-                     F.lit("111").alias("level"),
-                     F.coalesce("total_leads", F.lit(0)).cast("bigint").alias("total_leads"),
-                     F.col("converted_leads")))
-    grand = with_rate(grand)
-    cols = ["source", "city", "course_interest", "level", "total_leads", "converted_leads",
-            "conversion_rate"]
-    return detail.select(*cols).unionByName(grand.select(*cols))
+    # An empty input yields no grand-total row from the cube. A full outer
+    # join with a one-row frame on the grand total's level adds it (0 leads)
+    # while referencing the cube, and so scanning the table, only once.
+    one = df.sparkSession.range(1).select(F.lit("111").alias("_total_level"))
+    joined = cube.join(one, F.col("level") == F.col("_total_level"), "full_outer")
+    out = joined.select(
+        "source", "city", "course_interest", F.coalesce("level", "_total_level").alias("level"),
+        F.coalesce("total_leads", F.lit(0)).cast("bigint").alias("total_leads"),
+        "converted_leads")
+    return with_rate(out)
 
 
 def source_month_conversion(df: DataFrame) -> DataFrame:

@@ -247,3 +247,42 @@ UNION ALL SELECT counselor_id, 'Low form completion', n3 FROM g
 UNION ALL SELECT counselor_id, 'No engagement', n4 FROM g
 UNION ALL SELECT counselor_id, 'none', n5 FROM g
 """
+
+
+def _overview_sql(where: str) -> str:
+    rows = f"(SELECT * FROM crm_leads WHERE {where})"
+    rate = _RATE
+    null_avgs = "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE"
+    return f"""
+WITH r AS {rows}
+SELECT 'source' AS section, source AS group_value, NULL::VARCHAR AS year, NULL::VARCHAR AS month,
+       {rate}, {null_avgs.replace('NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE',
+       'NULL::DOUBLE AS avg_form_completion, NULL::DOUBLE AS avg_calls, '
+       'NULL::DOUBLE AS avg_whatsapp_messages')},
+       NULL::VARCHAR AS lead_id, NULL::VARCHAR AS counselor_id, NULL::VARCHAR AS current_stage
+FROM r GROUP BY source
+UNION ALL SELECT 'city', city, NULL, NULL, {rate}, {null_avgs}, NULL, NULL, NULL FROM r GROUP BY city
+UNION ALL SELECT 'course', course_interest, NULL, NULL, {rate}, {null_avgs}, NULL, NULL, NULL
+  FROM r GROUP BY course_interest
+UNION ALL SELECT 'funnel', f.stage, NULL, NULL, count(r.lead_id), NULL, NULL, {null_avgs},
+                 NULL, NULL, NULL
+  FROM (VALUES ('inquiry'), ('engagement'), ('application'), ('verification'), ('admission'),
+               ('payment'), ('enrollment')) f(stage)
+  LEFT JOIN r ON r.current_stage = f.stage GROUP BY f.stage
+UNION ALL SELECT 'counselors', counselor_id, NULL, NULL, {rate},
+                 coalesce(avg(form_completion_percentage), 0)::DOUBLE,
+                 coalesce(avg(total_calls), 0)::DOUBLE,
+                 coalesce(avg(total_whatsapp_messages), 0)::DOUBLE, NULL, NULL, NULL
+  FROM r GROUP BY counselor_id
+UNION ALL SELECT 'monthly', NULL, substr(created_date, 1, 4), substr(created_date, 6, 2), {rate},
+                 {null_avgs}, NULL, NULL, NULL FROM r GROUP BY 3, 4
+UNION ALL SELECT 'stuck_leads', NULL, NULL, NULL, NULL, NULL, NULL, {null_avgs},
+                 lead_id, counselor_id, current_stage
+  FROM r WHERE converted = 0 AND (days_in_inquiry_stage > 14 OR days_in_engagement_stage > 14)
+"""
+
+
+ANALYTICS_OVERVIEW_SQL = _overview_sql("true")
+# The same overview restricted to one creation-date range (text bounds, inclusive).
+ANALYTICS_OVERVIEW_2024_SQL = _overview_sql(
+    "created_date >= '2024-01-01' AND created_date <= '2024-12-31'")

@@ -29,3 +29,35 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_overview_matches_sql(spark, sf001):
+    assert_same(reports.analytics_overview(spark, sf001), sf001, reports.ANALYTICS_OVERVIEW_SQL)
+
+
+def test_overview_date_range_matches_sql(spark, sf001):
+    assert_same(reports.analytics_overview(spark, sf001, "2024-01-01", "2024-12-31"), sf001,
+                reports.ANALYTICS_OVERVIEW_2024_SQL)
+
+
+def test_empty_range_gives_seven_funnel_rows(spark, sf001):
+    out = reports.analytics_overview(spark, sf001, "2999-01-01", "2999-12-31").collect()
+    assert len(out) == 7 and {r.section for r in out} == {"funnel"}
+    assert all(r.total_leads == 0 for r in out)
+    cube = reports.conversion_cube(spark, sf001).where("1 = 0")
+    assert cube.count() == 0
+    from leadflow.operators.reports import conversion_cube
+    empty = conversion_cube(spark.read.parquet(f"{sf001}/crm_leads.parquet").where("1 = 0")).collect()
+    assert len(empty) == 1 and empty[0].level == "111" and empty[0].total_leads == 0
+
+
+def test_date_bounds_are_text(spark):
+    from leadflow.operators.reports import conversion_by_source
+    # Made-up leads on the range's edges: a time on the end date sorts after it.
+    rows = [("A", "2024-01-01", "web", 1), ("B", "2024-12-31", "web", 0),
+            ("C", "2024-12-31 10:00:00", "web", 1), ("D", None, "web", 1),
+            ("E", "31/12/2024", "web", 1), ("F", "2024-06-01", None, None)]
+    df = spark.createDataFrame(rows, "lead_id string, created_date string, source string, converted int")
+    got = {r.source: (r.total_leads, r.converted_leads, r.conversion_rate)
+           for r in conversion_by_source(df, "2024-01-01", "2024-12-31").collect()}
+    assert got == {"web": (2, 1, 50.0), None: (1, None, 0.0)}
