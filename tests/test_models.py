@@ -52,7 +52,8 @@ def test_unseen_and_absent_categories(spark, small_model):
     assert all(v == sorted(v) for v in vocab.values())
     # Made-up requests: one with values never seen, one with every field absent.
     rows = spark.createDataFrame(
-        [(1, "instagram", "Underwater Basket Weaving", "Atlantis", -3, None, "dropped", "C-12"),
+        [(1, "zz-source-not-in-table", "zz-course-not-in-table", "zz-city-not-in-table", -3, None,
+          "zz-stage", "zz-counselor"),
          (2, None, "nan", "None", None, None, None, None)],
         "request_id long, source string, course_interest string, city string, total_calls int, "
         "response_time_hours double, current_stage string, counselor_id string")
