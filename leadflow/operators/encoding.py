@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.operators import quantiles
 from leadflow.schema import ABSENT_CATEGORY_TOKENS, CATEGORY_COLUMNS, UNKNOWN
 
 
@@ -19,8 +20,12 @@ def present(c: Column) -> Column:
 
 
 def exact_median(df: DataFrame, column: str) -> Column:
-    """The exact median of the column's non-null, non-NaN values, as a scalar subquery."""
-    return df.select(F.median(present(F.col(column)))).scalar()
+    """The exact median of the column's non-null, non-NaN values, as a literal.
+
+    Computed once (fitted state); it stays distributed however many
+    distinct values the column has.
+    """
+    return F.lit(quantiles.exact_median(df, column)).cast("double")
 
 
 def impute_with_median(df: DataFrame, column: str = "response_time_hours",
@@ -130,9 +135,9 @@ def one_hot_name(name: str, taken: set[str]) -> str:
 
 
 def fit_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    """Exact interpolated medians of each column over the fit rows (one aggregation)."""
-    row = df.agg(*[F.median(present(F.col(c).cast("double"))).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    """Exact interpolated medians of each column over the fit rows."""
+    found = quantiles.exact_quantiles(df, columns, [0.5])
+    return {c: found[c][0] for c in columns}
 
 
 def fit_scaling(df: DataFrame, columns: list[str], medians: dict[str, float | None]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.operators.quantiles import exact_median
 from leadflow.operators.reports import add_position
 
 
@@ -41,10 +42,12 @@ def conversion_table(df: DataFrame, by: str) -> DataFrame:
 def time_to_convert_stats(df: DataFrame) -> DataFrame:
     """Count, mean, min, max and exact median of days to convert among converted leads."""
     days = F.col("days_to_convert")
-    return df.where(F.col("converted") == 1).agg(
+    converted = df.where(F.col("converted") == 1)
+    median = exact_median(converted, "days_to_convert")
+    return converted.agg(
         F.count(F.lit(1)).alias("converted_leads"), F.count(days).alias("value_count"),
         F.avg(days).alias("mean"), F.min(days).alias("min"), F.max(days).alias("max"),
-        F.median(days).alias("median"))
+        F.lit(median).cast("double").alias("median"))
 
 
 # Left-open, right-closed 15-day buckets of days to convert and their labels.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadflow.operators.quantiles import exact_quantiles
 from leadflow.schema import CONTACT_COUNTERS, FUNNEL_STAGES, SOURCE_QUALITY, STAGE_DAY_COLUMNS
 
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType,
@@ -34,8 +35,8 @@ def present_value(df: DataFrame, name: str) -> Column:
 def explore(df: DataFrame) -> DataFrame:
     """Type, null count and summary statistics per column, in table order.
 
-    Quantiles are exact with linear interpolation (``percentile``), whose
-    buffer holds one entry per distinct value of a column.
+    Quantiles are exact with linear interpolation (see ``quantiles``); the
+    other figures come from one aggregation over the table.
     """
     aggs = [F.count(F.lit(1)).alias("row_count")]
     numeric = []
@@ -47,14 +48,16 @@ def explore(df: DataFrame) -> DataFrame:
             v = present_value(df, name)
             aggs += [F.count(v).alias(f"c{i}"), F.avg(v).alias(f"m{i}"),
                      F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
-                     F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(v).alias(f"hi{i}")]
+                     F.max(v).alias(f"hi{i}")]
     wide = df.agg(*aggs)
+    names = [df.schema.fields[i].name for i in numeric]
+    found = exact_quantiles(df, names, [0.25, 0.5, 0.75])
     entries = []
     for i, field in enumerate(df.schema.fields):
         num = i in numeric
         def stat(prefix: str, i: int = i, num: bool = num) -> Column:
             return F.col(f"{prefix}{i}") if num else F.lit(None)
-        q = F.col(f"q{i}") if num else F.lit(None)
+        q = [F.lit(x).cast("double") for x in found[field.name]] if num else F.lit(None)
         entries.append(F.struct(
             F.lit(i + 1).alias("position"), F.lit(field.name).alias("column_name"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
@@ -144,14 +147,23 @@ def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01,
                     exact_below: int = 1000) -> DataFrame:
     """Distinct non-null values per column, estimated with HyperLogLog++.
 
-    Columns whose estimate is small are counted exactly in a second pass
-    (cheap: partial aggregation ships few values), so small domains are exact.
+    Columns whose estimate is small are then counted exactly: their
+    (column, value) pairs are stacked and grouped once, partial aggregation
+    shipping at most a few thousand pairs per task, so small domains are exact.
     """
+    spark = df.sparkSession
     est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns]).first()
     small = [c for c in columns if est[c] < exact_below]
-    exact = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first() if small else {}
-    rows = [(c, int(exact[c] if c in small else est[c])) for c in columns]
-    return df.sparkSession.createDataFrame(rows, "column_name string, distinct_values bigint")
+    exact: dict[str, int] = {}
+    if small:
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for c in small])).alias("p")).select("p.*").where(F.col("value").isNotNull())
+        counted = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        exact = {r.column_name: r.n for r in
+                 counted.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(c, int(exact.get(c, 0) if c in small else est[c])) for c in columns]
+    return spark.createDataFrame(rows, "column_name string, distinct_values bigint")
 
 
 def approx_group_median(df: DataFrame, group: str, column: str, accuracy: int = 10000) -> DataFrame:

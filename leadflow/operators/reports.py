@@ -31,8 +31,8 @@ def with_rate(df: DataFrame) -> DataFrame:
     """Turn summed counts into the conversion rate column (0.0 when unknown)."""
     return df.withColumn(
         "conversion_rate",
-        F.coalesce(F.col("converted_leads").cast("double") * 100.0
-                   / F.col("total_leads"), F.lit(0.0)))
+        F.coalesce(F.try_divide(F.col("converted_leads").cast("double") * 100.0,
+                                F.col("total_leads")), F.lit(0.0)))
 
 
 def add_position(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:

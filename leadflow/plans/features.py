@@ -123,7 +123,9 @@ def wide_features(df: DataFrame) -> DataFrame:
     step = step.withColumns({
         "counselor_number": feat.counselor_number(),
         "total_touchpoints": touch,
-        "engagement_ratio": (F.col("whatsapp_replied") + F.col("email_opened")) / (touch + 1),
+        # Negative counters can make the divisor 0; such a ratio is NULL.
+        "engagement_ratio": F.try_divide(
+            (F.col("whatsapp_replied") + F.col("email_opened")).cast("double"), touch + 1),
         "total_pipeline_days": pipeline,
         "is_fast_responder": feat.flag(F.col("response_time_hours") <= 24),
         "is_dormant": feat.flag(F.col("days_since_last_interaction") >= 30),
@@ -142,23 +144,21 @@ def wide_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 def correlation_ranking(df: DataFrame, target: str = "converted", k: int = 15) -> DataFrame:
     """Top k numeric columns by absolute Pearson correlation with the target.
 
-    One aggregation computes a covariance term per column (pairs with a
-    NULL are skipped); a constant column has no correlation and ranks last.
+    The columns are stacked into (feature, x, target) rows and one grouped
+    aggregation computes the co-moments per feature (pairs with a NULL are
+    skipped), with partial aggregation before the shuffle. A constant column
+    has no correlation and ranks last.
     """
     numeric = [f.name for f in df.schema.fields
                if f.dataType.typeName() in ("integer", "long", "double", "float", "short", "byte")
                and f.name != target]
-    y = F.col(target).cast("double")
-    terms = []
-    for i, name in enumerate(numeric):
-        x = F.col(f"`{name}`").cast("double")
-        terms.append(F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-                     .alias(f"r{i}"))
-    wide = df.agg(*terms)
-    long = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("feature"), F.col(f"r{i}").alias("correlation"))
-        for i, n in enumerate(numeric)])).alias("e")).select("e.*")
-    ranked = long.withColumn("abs_correlation", F.abs("correlation"))
+    stacked = df.select(F.col(target).cast("double").alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.col(f"`{n}`").cast("double").alias("x"))
+        for n in numeric])).alias("e")).select("_y", "e.feature", "e.x")
+    corr = stacked.groupBy("feature").agg(F.try_divide(
+        F.regr_sxy("_y", "x"), F.sqrt(F.regr_sxx("_y", "x") * F.regr_syy("_y", "x")))
+        .alias("correlation"))
+    ranked = corr.withColumn("abs_correlation", F.abs("correlation"))
     top = ranked.orderBy(F.col("abs_correlation").desc_nulls_last(), F.col("feature")).limit(k)
     return add_position(top, F.col("abs_correlation").desc_nulls_last(), F.col("feature"))
 

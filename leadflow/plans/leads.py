@@ -209,3 +209,28 @@ UNION ALL SELECT 'stage_domain', k3 FROM c UNION ALL SELECT 'counselor_format',
 UNION ALL SELECT 'form_range', k5 FROM c UNION ALL SELECT 'negative_counter', k6 FROM c
 UNION ALL SELECT 'converted_domain', k7 FROM c UNION ALL SELECT 'days_to_convert_mismatch', k8 FROM c
 """
+
+
+def _explore_sql() -> str:
+    from leadflow.schema import LEAD_COLUMNS
+    parts = []
+    for i, (name, dtype) in enumerate(LEAD_COLUMNS):
+        kind = dtype.simpleString()
+        missing = f"{name} IS NULL" + (f" OR isnan({name})" if kind == "double" else "")
+        v = f"(CASE WHEN NOT ({missing}) THEN {name}::DOUBLE END)"
+        if kind == "string":
+            stats = ("NULL::BIGINT AS value_count, NULL::DOUBLE AS mean, NULL::DOUBLE AS std, "
+                     "NULL::DOUBLE AS min, NULL::DOUBLE AS q25, NULL::DOUBLE AS q50, "
+                     "NULL::DOUBLE AS q75, NULL::DOUBLE AS max")
+        else:
+            stats = (f"count({v}) AS value_count, avg({v}) AS mean, stddev_samp({v}) AS std, "
+                     f"min({v}) AS min, quantile_cont({v}, 0.25) AS q25, "
+                     f"quantile_cont({v}, 0.5) AS q50, quantile_cont({v}, 0.75) AS q75, "
+                     f"max({v}) AS max")
+        parts.append(f"SELECT {i + 1}::INTEGER AS position, '{name}' AS column_name, "
+                     f"'{kind}' AS data_type, count(*) AS row_count, "
+                     f"count(*) FILTER (WHERE {missing}) AS null_count, {stats} FROM crm_leads")
+    return "\nUNION ALL ".join(parts)
+
+
+EXPLORE_LEADS_SQL = _explore_sql()

@@ -18,6 +18,7 @@ CASES = [
     (leads.lead_lookup, leads.LEAD_LOOKUP_SQL),
     (leads.stats_summary, leads.STATS_SUMMARY_SQL),
     (leads.profile_nulls, leads.PROFILE_NULLS_SQL),
+    (leads.explore_leads, leads.EXPLORE_LEADS_SQL),
     (leads.snapshot_quality_report, leads.SNAPSHOT_QUALITY_REPORT_SQL),
     (leads.export_filtered_leads, leads.EXPORT_FILTERED_LEADS_SQL),
     (offline.overall_conversion, offline.OVERALL_CONVERSION_SQL),

@@ -128,3 +128,50 @@ def test_upload_job_on_tables(spark, sf001):
         assert out.count() == 0
     assert out.columns[-1] == "conversion_probability"
     assert out.select(F.count_if(F.col("conversion_probability").isNotNull())).first()[0] == 0
+
+
+def _write_csv(path, text):
+    path.write_text(text, encoding="utf-8")
+    return str(path)
+
+
+def test_csv_file_round_trip(spark, tmp_path):
+    from leadflow.sources.csv_upload import load_upload_csv, read_upload_csv
+    # A made-up upload: padded, reordered header with an extra column, a
+    # truncated float, NA, an embedded quote and an empty string field.
+    names = list(reversed(UPLOAD_NAMES))
+    header = " , ".join(names) + ",notes"
+    def line(lead_id, **over):
+        vals = {n: "1" for n in UPLOAD_NAMES}
+        vals.update(lead_id=lead_id, created_date="2024-01-01", source="referral",
+                    course_interest='"B.Tech ""CS"""', city="", current_stage="inquiry",
+                    counselor_id="C001", response_time_hours="NA", days_to_convert="",
+                    total_calls="3.7")
+        vals.update(over)
+        return ",".join(vals[n] for n in names) + ",hello"
+    text = "\n".join([header, line("L1"), line("L2", total_calls=" 1e2")]) + "\n"
+    path = _write_csv(tmp_path / "leads.csv", text)
+    files, lines = read_upload_csv(spark, path, 7)
+    got = {r.lead_id: r for r in lines.collect()}
+    assert [got["L1"].line_no, got["L2"].line_no] == [2, 3]
+    assert got["L1"].city == "" and got["L1"].course_interest == 'B.Tech "CS"'
+    verdict = uploads.file_verdicts(files, lines).first()
+    assert (verdict.status, verdict.data_lines) == ("accepted", 2)
+    result = load_upload_csv(spark, path, str(tmp_path / "snap"), upload_id=7)
+    assert result.status == "accepted" and result.total_inserted == 2
+    rows = {r.lead_id: r for r in spark.read.parquet(result.snapshot_path).collect()}
+    assert rows["L1"].total_calls == 3 and rows["L2"].total_calls == 100
+    assert rows["L1"].city is None and rows["L1"].response_time_hours is None
+
+
+def test_csv_header_only_and_missing_column(spark, tmp_path):
+    from leadflow.sources.csv_upload import read_upload_csv
+    path = _write_csv(tmp_path / "empty.csv", ",".join(UPLOAD_NAMES) + "\n")
+    files, lines = read_upload_csv(spark, path, 1)
+    v = uploads.file_verdicts(files, lines).first()
+    assert (v.status, v.data_lines) == ("accepted", 0)
+    no_city = [n for n in UPLOAD_NAMES if n != "city"]
+    path2 = _write_csv(tmp_path / "nocity.csv", ",".join(no_city) + "\n" + ",".join(["1"] * 20) + "\n")
+    files2, lines2 = read_upload_csv(spark, path2, 2)
+    v2 = uploads.file_verdicts(files2, lines2).first()
+    assert (v2.status, v2.reason) == ("rejected", "missing_columns")
