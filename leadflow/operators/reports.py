@@ -309,3 +309,26 @@ def risk_factor_summary(df: DataFrame) -> DataFrame:
     entries.append(F.struct(F.lit("none").alias("factor"), F.col("none").alias("leads")))
     return agg.select("counselor_id", F.explode(F.array(*entries)).alias("e")).select(
         "counselor_id", "e.factor", F.col("e.leads").cast("bigint").alias("leads"))
+
+
+def counselor_workload(df: DataFrame, days: int = 14) -> DataFrame:
+    """Each counselor's leads, open leads and stuck open leads, with shares of the totals.
+
+    The totals are a scalar subquery over the same aggregate, so the shares
+    need no window over all counselors.
+    """
+    open_lead = F.col("converted") == 0
+    stuck = open_lead & stuck_condition(days)
+    per = df.groupBy("counselor_id").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(F.coalesce(open_lead, F.lit(False))).alias("open_leads"),
+        F.count_if(F.coalesce(stuck, F.lit(False))).alias("stuck_open_leads"))
+    totals = df.agg(F.count(F.lit(1)).alias("all"),
+                    F.count_if(F.coalesce(open_lead, F.lit(False))).alias("open"))
+    return per.select(
+        "counselor_id", "leads", "open_leads", "stuck_open_leads",
+        F.try_divide(F.col("leads").cast("double"), totals.select("all").scalar()).alias("lead_share"),
+        F.try_divide(F.col("open_leads").cast("double"), totals.select("open").scalar())
+        .alias("open_share"),
+        F.try_divide(F.col("stuck_open_leads").cast("double"), F.col("open_leads"))
+        .alias("stuck_share"))

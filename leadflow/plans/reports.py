@@ -99,6 +99,11 @@ def risk_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_factor_summary(leads(spark, data_dir))
 
 
+def counselor_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counselor's share of all leads and of open leads, and stuck open leads."""
+    return reports.counselor_workload(leads(spark, data_dir))
+
+
 def top_leads_per_counselor(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Each counselor's k most promising open scored leads."""
     return worklists.top_leads_per_counselor(leads(spark, data_dir), k)
@@ -286,3 +291,16 @@ ANALYTICS_OVERVIEW_SQL = _overview_sql("true")
 # The same overview restricted to one creation-date range (text bounds, inclusive).
 ANALYTICS_OVERVIEW_2024_SQL = _overview_sql(
     "created_date >= '2024-01-01' AND created_date <= '2024-12-31'")
+
+COUNSELOR_WORKLOAD_SQL = """
+WITH t AS (SELECT count(*) AS n_all, count(*) FILTER (WHERE converted = 0) AS n_open FROM crm_leads)
+SELECT counselor_id, count(*) AS leads, count(*) FILTER (WHERE converted = 0) AS open_leads,
+       count(*) FILTER (WHERE converted = 0 AND (days_in_inquiry_stage > 14
+                                                 OR days_in_engagement_stage > 14)) AS stuck_open_leads,
+       count(*)::DOUBLE / nullif(any_value(t.n_all), 0) AS lead_share,
+       (count(*) FILTER (WHERE converted = 0))::DOUBLE / nullif(any_value(t.n_open), 0) AS open_share,
+       (count(*) FILTER (WHERE converted = 0 AND (days_in_inquiry_stage > 14
+                                                  OR days_in_engagement_stage > 14)))::DOUBLE
+         / nullif(count(*) FILTER (WHERE converted = 0), 0) AS stuck_share
+FROM crm_leads, t GROUP BY counselor_id
+"""

@@ -23,6 +23,7 @@ CASES = [
     (reports.score_calibration, reports.SCORE_CALIBRATION_SQL),
     (reports.top_leads_per_counselor, reports.TOP_LEADS_PER_COUNSELOR_SQL),
     (reports.risk_factor_summary, reports.RISK_FACTOR_SUMMARY_SQL),
+    (reports.counselor_workload, reports.COUNSELOR_WORKLOAD_SQL),
 ]
 
 
