@@ -102,21 +102,21 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.one_hot(df, cols, encoding.one_hot_values(df, cols))
 
 
-def wide_features(df: DataFrame) -> DataFrame:
-    """The wide analysis table: imputed, dated, one-hot, ratios, tiers and flags.
+HOT_COLUMNS = ["source", "course_interest", "city", "current_stage"]
+
+
+def wide_base(df: DataFrame) -> DataFrame:
+    """The wide table before one-hot encoding (the four category columns still text).
 
-    Order of steps: median response time, constant fills, date parts,
-    one-hot categories, counselor number, touchpoints, engagement ratio,
-    pipeline days, 24-hour responder, dormancy, form tier. The id and the
-    date are dropped; days_to_convert stays (it reveals the label, so it is
-    for analysis, never for training).
+    Steps: median response time, constant fills, date parts, counselor number,
+    touchpoints, engagement ratio, pipeline days, 24-hour responder, dormancy,
+    form tier. The id and the date are dropped; days_to_convert stays (it
+    reveals the label, so it is for analysis, never for training).
     """
     step = encoding.impute_with_median(df, "response_time_hours").drop("was_missing", "median")
     step = step.withColumns({"days_to_convert": F.coalesce(F.col("days_to_convert"), F.lit(0.0))}
                             | {c: encoding.stored_category(F.col(c)) for c in CATEGORY_COLUMNS})
     step = step.withColumns(feat.date_parts())
-    hot = ["source", "course_interest", "city", "current_stage"]
-    step = encoding.one_hot(step, hot, encoding.one_hot_values(step, hot))
     touch = feat.total_interactions()
     pipeline = F.col("days_in_inquiry_stage") + F.col("days_in_engagement_stage") + F.col(
         "days_in_application_stage") + F.col("days_in_verification_stage")
@@ -134,6 +134,12 @@ def wide_features(df: DataFrame) -> DataFrame:
     return step.drop("lead_id", "created_date")
 
 
+def wide_features(df: DataFrame) -> DataFrame:
+    """The wide analysis table: imputed, dated, ratios, tiers, flags and one-hot categories."""
+    base = wide_base(df)
+    return encoding.one_hot(base, HOT_COLUMNS, encoding.one_hot_values(base, HOT_COLUMNS))
+
+
 def wide_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the wide analysis table, write it as one Parquet dataset and return it."""
     out_dir = out_dir or new_run_dir(spark, "wide_features")
@@ -141,31 +147,82 @@ def wide_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(out_dir)
 
 
-def correlation_ranking(df: DataFrame, target: str = "converted", k: int = 15) -> DataFrame:
-    """Top k numeric columns by absolute Pearson correlation with the target.
+def _correlation(sxy, sxx, syy):
+    return F.try_divide(sxy, F.sqrt(sxx * syy))
 
-    The columns are stacked into (feature, x, target) rows and one grouped
-    aggregation computes the co-moments per feature (pairs with a NULL are
-    skipped), with partial aggregation before the shuffle. A constant column
-    has no correlation and ranks last.
+
+def numeric_correlations(df: DataFrame, target: str = "converted") -> DataFrame:
+    """(feature, correlation) of every numeric column with the target.
+
+    One aggregation computes the co-moments of each column with the target
+    (pairs with a NULL are skipped); a constant column gets NULL.
     """
     numeric = [f.name for f in df.schema.fields
                if f.dataType.typeName() in ("integer", "long", "double", "float", "short", "byte")
                and f.name != target]
-    stacked = df.select(F.col(target).cast("double").alias("_y"), F.explode(F.array(*[
-        F.struct(F.lit(n).alias("feature"), F.col(f"`{n}`").cast("double").alias("x"))
-        for n in numeric])).alias("e")).select("_y", "e.feature", "e.x")
-    corr = stacked.groupBy("feature").agg(F.try_divide(
-        F.regr_sxy("_y", "x"), F.sqrt(F.regr_sxx("_y", "x") * F.regr_syy("_y", "x")))
-        .alias("correlation"))
-    ranked = corr.withColumn("abs_correlation", F.abs("correlation"))
+    y = F.col(target).cast("double")
+    wide = df.agg(*[_correlation(F.regr_sxy(y, F.col(f"`{n}`").cast("double")),
+                                 F.regr_sxx(y, F.col(f"`{n}`").cast("double")),
+                                 F.regr_syy(y, F.col(f"`{n}`").cast("double"))).alias(f"r{i}")
+                    for i, n in enumerate(numeric)])
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.col(f"r{i}").alias("correlation"))
+        for i, n in enumerate(numeric)])).alias("e")).select("e.*")
+
+
+def indicator_correlations(df: DataFrame, columns: list[str], target: str = "converted"
+                           ) -> DataFrame:
+    """(feature, correlation) of each one-hot column ``column_value`` with the target.
+
+    For a 0/1 indicator the co-moments follow from the count and the target
+    sum of its category value, so one grouped aggregation over the stacked
+    (column, value) pairs gives every indicator's correlation without
+    building the indicator columns.
+    """
+    y = F.col(target).cast("double")
+    labelled = df.where(y.isNotNull())
+    totals = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"),
+                          F.sum(y * y).alias("syy"))
+    n = totals.select("n").scalar()
+    sy = totals.select("sy").scalar()
+    syy = totals.select("syy").scalar()
+    per_value = (labelled.select(y.alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("p"))
+        .select("_y", "p.*").where(F.col("value").isNotNull())
+        .groupBy("column", "value").agg(F.count(F.lit(1)).alias("nv"), F.sum("_y").alias("sv")))
+    values = {c: [] for c in columns}
+    for r in per_value.select("column", "value").collect():
+        values[r.column].append(r.value)
+    taken = {c.lower() for c in df.columns if c not in columns}
+    names = []
+    for c in columns:
+        for v in sorted(values[c]):
+            names.append((c, v, encoding.one_hot_name(f"{c}_{v}", taken)))
+    name_df = df.sparkSession.createDataFrame(names, "column string, value string, feature string")
+    nv, sv = F.col("nv").cast("double"), F.col("sv")
+    sxy = sv - nv * sy / n
+    sxx = nv - nv * nv / n
+    syy_c = syy - sy * sy / n
+    return (per_value.join(F.broadcast(name_df), ["column", "value"])
+            .select("feature", _correlation(sxy, sxx, syy_c).alias("correlation")))
+
+
+def correlation_ranking(correlations: DataFrame, k: int = 15) -> DataFrame:
+    """Top k (feature, correlation) rows by absolute correlation; NULL ranks last."""
+    ranked = correlations.withColumn("abs_correlation", F.abs("correlation"))
     top = ranked.orderBy(F.col("abs_correlation").desc_nulls_last(), F.col("feature")).limit(k)
     return add_position(top, F.col("abs_correlation").desc_nulls_last(), F.col("feature"))
 
 
 def target_correlation(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """The wide table's numeric columns most correlated with conversion."""
-    return correlation_ranking(wide_features(leads(spark, data_dir)), "converted", k)
+    """The wide table's numeric columns most correlated with conversion.
+
+    The plain numeric columns and the one-hot indicators are correlated
+    separately (the indicators from per-category counts), then ranked together.
+    """
+    base = wide_base(leads(spark, data_dir))
+    both = numeric_correlations(base).unionByName(indicator_correlations(base, HOT_COLUMNS))
+    return correlation_ranking(both, k)
 
 
 def standardize_long(df: DataFrame, fit: DataFrame, columns: list[str]) -> DataFrame:

@@ -94,6 +94,11 @@ def test_wide_table_and_correlation(spark, sf001):
     wide = features.wide_features(spark.read.parquet(f"{sf001}/crm_leads.parquet"))
     assert "lead_id" not in wide.columns and "source_referral" in wide.columns
     assert {"lead_dayofweek", "form_tier", "counselor_number", "engagement_ratio"} <= set(wide.columns)
-    top = features.correlation_ranking(wide).collect()
+    top = features.target_correlation(spark, sf001).collect()
     assert len(top) == 15 and top[0].position == 1
     assert all(abs(a.abs_correlation or 0) >= abs(b.abs_correlation or 0) for a, b in zip(top, top[1:]))
+    # The shortcut for indicators equals correlating the built 0/1 columns.
+    direct = {r.feature: r.correlation for r in features.numeric_correlations(wide).collect()}
+    for r in top:
+        want = direct[r.feature]
+        assert (want is None and r.correlation is None) or abs(want - r.correlation) < 1e-9
