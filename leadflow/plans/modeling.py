@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.models import baselines, scorer
+from leadflow.models.inputs import spread_for_training
 from leadflow.operators import metrics
 from leadflow.plans.features import baseline_split_rows
 from leadflow.session import new_run_dir
@@ -67,7 +68,7 @@ def _metric_row(name: str, scored: DataFrame) -> DataFrame:
 def compare_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression and a random forest on the baseline split, hold-out metrics."""
     rows = baseline_split_rows(spark, data_dir).checkpoint(eager=True)
-    train = baselines.with_label(rows.where(F.col("split") == "train"))
+    train = spread_for_training(baselines.with_label(rows.where(F.col("split") == "train")))
     test = rows.where(F.col("split") == "test")
     lr = baselines.logistic_pipeline(train.count()).fit(train)
     rf = baselines.forest_pipeline().fit(train)
@@ -85,7 +86,7 @@ def compare_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """L2 logistic regression on all labelled leads; saved with its scaling statistics."""
     rows = baselines.with_label(baseline_split_rows(spark, data_dir).drop("split"))
-    rows = rows.checkpoint(eager=True)
+    rows = spread_for_training(rows.checkpoint(eager=True))
     model = baselines.logistic_pipeline(rows.count()).fit(rows)
     model.write().save(out_dir or new_run_dir(spark, "models/logistic_baseline"))
     return spark.createDataFrame([(t, float(c)) for t, c in baselines.coefficients(model)],
@@ -96,7 +97,7 @@ def train_random_forest_baseline(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
     """A 100-tree forest on the baseline training split, scoring the test split."""
     rows = baseline_split_rows(spark, data_dir).checkpoint(eager=True)
-    train = baselines.with_label(rows.where(F.col("split") == "train"))
+    train = spread_for_training(baselines.with_label(rows.where(F.col("split") == "train")))
     model = baselines.forest_pipeline().fit(train)
     model.write().save(out_dir or new_run_dir(spark, "models/forest_baseline"))
     scored = baselines.predict(model, rows.where(F.col("split") == "test"))
