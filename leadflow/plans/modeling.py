@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadflow.models import baselines, scorer
 from leadflow.models.inputs import spread_for_training
+from leadflow.models.store import load_or_fit
 from leadflow.operators import metrics
 from leadflow.plans.features import baseline_split_rows
 from leadflow.session import new_run_dir
@@ -65,13 +66,23 @@ def _metric_row(name: str, scored: DataFrame) -> DataFrame:
         *[F.round(F.col(c), 4).alias(c) for c in ("accuracy", "precision", "recall", "f1", "roc_auc")])
 
 
+def baseline_forest(spark: SparkSession, data_dir: str, rows: DataFrame | None = None):
+    """The forest fitted on the baseline training split (fitted once, then loaded)."""
+    def fit():
+        split = rows if rows is not None else baseline_split_rows(spark, data_dir).checkpoint(eager=True)
+        train = spread_for_training(baselines.with_label(split.where(F.col("split") == "train")))
+        return baselines.forest_pipeline().fit(train)
+    return load_or_fit(spark, "forest_baseline", table_path(data_dir, "crm_leads"),
+                       "trees=100,seed=42,depth=%d" % baselines.FOREST_MAX_DEPTH, fit)
+
+
 def compare_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression and a random forest on the baseline split, hold-out metrics."""
     rows = baseline_split_rows(spark, data_dir).checkpoint(eager=True)
     train = spread_for_training(baselines.with_label(rows.where(F.col("split") == "train")))
     test = rows.where(F.col("split") == "test")
     lr = baselines.logistic_pipeline(train.count()).fit(train)
-    rf = baselines.forest_pipeline().fit(train)
+    rf = baseline_forest(spark, data_dir, rows)
     out = None
     for name, model in (("logistic_regression", lr), ("random_forest", rf)):
         scored = baselines.predict(model, test).checkpoint(eager=True)
@@ -95,11 +106,15 @@ def train_logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def train_random_forest_baseline(spark: SparkSession, data_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
-    """A 100-tree forest on the baseline training split, scoring the test split."""
+    """A 100-tree forest on the baseline training split, scoring the test split.
+
+    The forest is saved under the shared folder (and also to ``out_dir`` when
+    given); the model comparison reuses the same saved forest.
+    """
     rows = baseline_split_rows(spark, data_dir).checkpoint(eager=True)
-    train = spread_for_training(baselines.with_label(rows.where(F.col("split") == "train")))
-    model = baselines.forest_pipeline().fit(train)
-    model.write().save(out_dir or new_run_dir(spark, "models/forest_baseline"))
+    model = baseline_forest(spark, data_dir, rows)
+    if out_dir:
+        model.write().save(out_dir)
     scored = baselines.predict(model, rows.where(F.col("split") == "test"))
     return scored.select("lead_id", F.col("actual").alias("converted"),
                          F.col("score").alias("probability"), F.col("predicted"))
