@@ -147,22 +147,26 @@ def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01,
                     exact_below: int = 1000) -> DataFrame:
     """Distinct non-null values per column, estimated with HyperLogLog++.
 
-    Columns whose estimate is small are then counted exactly: their
-    (column, value) pairs are stacked and grouped once, partial aggregation
-    shipping at most a few thousand pairs per task, so small domains are exact.
+    The columns are stacked into (column, value) pairs and one grouped
+    aggregation keeps one sketch per column, which keeps the aggregation
+    buffer small. Columns whose estimate is small are then counted exactly
+    from the same pairs (partial aggregation ships few values), so small
+    domains are exact.
     """
     spark = df.sparkSession
-    est = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns]).first()
-    small = [c for c in columns if est[c] < exact_below]
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in columns])).alias("p")).select("p.*")
+    est = {r.column_name: r.n for r in pairs.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).alias("n")).collect()}
+    small = [c for c in columns if est.get(c, 0) < exact_below]
     exact: dict[str, int] = {}
     if small:
-        pairs = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-            for c in small])).alias("p")).select("p.*").where(F.col("value").isNotNull())
-        counted = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        counted = (pairs.where(F.col("column_name").isin(*small) & F.col("value").isNotNull())
+                   .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
         exact = {r.column_name: r.n for r in
                  counted.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [(c, int(exact.get(c, 0) if c in small else est[c])) for c in columns]
+    rows = [(c, int(exact.get(c, 0) if c in small else est.get(c, 0))) for c in columns]
     return spark.createDataFrame(rows, "column_name string, distinct_values bigint")
 
 
