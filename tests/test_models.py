@@ -149,3 +149,12 @@ def test_logistic_optimum(spark, sf001):
     grad_w = x.T @ (p - y) + w
     grad_b = np.sum(p - y)
     assert np.max(np.abs(grad_w)) < 1e-2 and abs(grad_b) < 1e-2
+
+
+def test_scorer_drift_by_month(spark, sf001):
+    out = scoring.scorer_drift_by_month(spark, sf001).collect()
+    labelled = spark.read.parquet(f"{sf001}/crm_leads.parquet").where("converted IN (0, 1)")
+    assert sum(r.leads for r in out) == labelled.count()
+    for r in out:
+        assert 0.0 <= r.mean_probability <= 1.0 and 0.0 <= r.observed_rate <= 1.0
+        assert abs(r.gap - (r.mean_probability - r.observed_rate)) < 1e-12
