@@ -48,6 +48,17 @@ def upload_vs_snapshot_diff(spark: SparkSession, data_dir: str,
     return uploads.diff_against_stored(lines, leads(spark, data_dir))
 
 
+def upload_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded file with its new, changed, unchanged and removed lead counts.
+
+    Each file is compared with the stored lead table; ``seen_before`` counts
+    the file's leads that an earlier upload already carried.
+    """
+    return uploads.upload_history(read_table(spark, data_dir, "upload_files"),
+                                  read_table(spark, data_dir, "lead_uploads"),
+                                  leads(spark, data_dir))
+
+
 _MISSING = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null', 'None', '<NA>', '#N/A')"
 _INTS = ["total_calls", "total_whatsapp_messages", "total_emails", "email_opened",
          "whatsapp_replied", "form_completion_percentage", "days_since_last_interaction",

@@ -175,3 +175,48 @@ def test_csv_header_only_and_missing_column(spark, tmp_path):
     files2, lines2 = read_upload_csv(spark, path2, 2)
     v2 = uploads.file_verdicts(files2, lines2).first()
     assert (v2.status, v2.reason) == ("rejected", "missing_columns")
+
+
+def test_upload_history_counts(spark, sf001):
+    stored = spark.read.parquet(f"{sf001}/crm_leads.parquet").limit(3).collect()
+    a, b, _ = stored
+    from leadflow.schema import LEAD_SCHEMA
+    stored_df = spark.createDataFrame(stored, LEAD_SCHEMA)
+
+    def as_line(upload_id, row, line_no, **over):
+        vals = {n: (None if row[n] is None else str(row[n])) for n in UPLOAD_NAMES}
+        vals.update(over)
+        return {"upload_id": upload_id, "line_no": line_no, **vals}
+
+    # File 1: one unchanged, one changed, one new lead, a repeated line and a missing key.
+    # File 2 (later): the new lead again, lead b now unchanged. File 3 has no lines.
+    lines = [as_line(1, a, 2), as_line(1, b, 3, city="Elsewhere"), _line(1, 4, "NEW1"),
+             _line(1, 5, "NEW1"), _line(1, 6, "nan"),
+             _line(2, 2, "NEW1", city="Pune"), as_line(2, b, 3)]
+    files, line_df = _frames(spark, lines, [(1, FULL), (2, FULL), (3, FULL)])
+    got = {r.upload_id: (r.leads, r.new_leads, r.changed_leads, r.unchanged_leads,
+                         r.removed_leads, r.seen_before)
+           for r in uploads.upload_history(files, line_df, stored_df).collect()}
+    assert got == {1: (3, 1, 1, 1, 1, 0), 2: (2, 1, 0, 1, 2, 2), 3: (0, 0, 0, 0, 3, 0)}
+
+
+def test_upload_history_matches_per_file_diff(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/upload_files.parquet")
+    lines = spark.read.parquet(f"{sf001}/lead_uploads.parquet")
+    history = {r.upload_id: r for r in upload_jobs.upload_history_report(spark, sf001).collect()}
+    assert set(history) == {r.upload_id for r in files.select("upload_id").collect()}
+    from leadflow.sources.tables import leads
+    stored = leads(spark, sf001)
+    order = sorted((r.uploaded_at, r.upload_id) for r in files.collect())
+    seen: set[str] = set()
+    for _, uid in order:
+        diff = uploads.diff_against_stored(lines.where(F.col("upload_id") == uid), stored)
+        counts = {r.status: r["count"] for r in diff.groupBy("status").count().collect()}
+        ids = {r.lead_id for r in diff.where(F.col("status") != "removed").collect()}
+        row = history[uid]
+        assert (row.new_leads, row.changed_leads, row.unchanged_leads, row.removed_leads) == (
+            counts.get("new", 0), counts.get("changed", 0), counts.get("unchanged", 0),
+            counts.get("removed", 0))
+        assert row.leads == len(ids)
+        assert row.seen_before == len(ids & seen)
+        seen |= ids
