@@ -181,11 +181,7 @@ def indicator_correlations(df: DataFrame, columns: list[str], target: str = "con
     """
     y = F.col(target).cast("double")
     labelled = df.where(y.isNotNull())
-    totals = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"),
-                          F.sum(y * y).alias("syy"))
-    n = totals.select("n").scalar()
-    sy = totals.select("sy").scalar()
-    syy = totals.select("syy").scalar()
+    n, sy, syy = labelled.agg(F.count(F.lit(1)), F.sum(y), F.sum(y * y)).first()
     per_value = (labelled.select(y.alias("_y"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("p"))
         .select("_y", "p.*").where(F.col("value").isNotNull())
