@@ -109,6 +109,11 @@ def top_leads_per_counselor(spark: SparkSession, data_dir: str, k: int = 20) ->
     return worklists.top_leads_per_counselor(leads(spark, data_dir), k)
 
 
+def stage_dwell_quantiles(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """How long leads sit in each timed stage, to judge the stuck threshold of ``days``."""
+    return reports.stage_dwell(leads(spark, data_dir), days)
+
+
 # Shared SQL fragments for the rate columns.
 _RATE = """count(*) AS total_leads,
        CAST(sum(converted) AS BIGINT) AS converted_leads,
@@ -304,3 +309,15 @@ SELECT counselor_id, count(*) AS leads, count(*) FILTER (WHERE converted = 0) AS
          / nullif(count(*) FILTER (WHERE converted = 0), 0) AS stuck_share
 FROM crm_leads, t GROUP BY counselor_id
 """
+
+STAGE_DWELL_QUANTILES_SQL = """
+WITH s AS (
+  SELECT 'inquiry' AS stage, 1 AS position, days_in_inquiry_stage AS d FROM crm_leads
+  UNION ALL SELECT 'engagement', 2, days_in_engagement_stage FROM crm_leads
+  UNION ALL SELECT 'application', 3, days_in_application_stage FROM crm_leads
+  UNION ALL SELECT 'verification', 4, days_in_verification_stage FROM crm_leads)
+SELECT stage, position, count(d) AS leads_with_days, avg(d) AS mean_days,
+       quantile_cont(d, 0.5) AS median_days, quantile_cont(d, 0.9) AS p90_days,
+       count(*) FILTER (WHERE d > 14) AS over_threshold
+FROM s GROUP BY stage, position
+"""

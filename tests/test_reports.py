@@ -24,6 +24,7 @@ CASES = [
     (reports.top_leads_per_counselor, reports.TOP_LEADS_PER_COUNSELOR_SQL),
     (reports.risk_factor_summary, reports.RISK_FACTOR_SUMMARY_SQL),
     (reports.counselor_workload, reports.COUNSELOR_WORKLOAD_SQL),
+    (reports.stage_dwell_quantiles, reports.STAGE_DWELL_QUANTILES_SQL),
 ]
 
 
@@ -62,3 +63,20 @@ def test_date_bounds_are_text(spark):
     got = {r.source: (r.total_leads, r.converted_leads, r.conversion_rate)
            for r in conversion_by_source(df, "2024-01-01", "2024-12-31").collect()}
     assert got == {"web": (2, 1, 50.0), None: (1, None, 0.0)}
+
+
+def test_stage_dwell_on_odd_rows(spark):
+    from leadflow.operators.reports import stage_dwell
+    cols = ["days_in_inquiry_stage", "days_in_engagement_stage",
+            "days_in_application_stage", "days_in_verification_stage"]
+    rows = [(1, None, None, 0), (14, None, None, 0), (15, None, None, 0), (-3, None, None, 0),
+            (None, 40, None, 0)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} int" for c in cols))
+    got = {r.stage: (r.position, r.leads_with_days, r.mean_days, r.median_days, r.p90_days,
+                     r.over_threshold) for r in stage_dwell(df).collect()}
+    # Sorted inquiry days -3, 1, 14, 15: median halfway between 1 and 14, p90 at 0.9 * 3 = 2.7.
+    assert got["inquiry"][:4] + got["inquiry"][5:] == (1, 4, 6.75, 7.5, 1)
+    assert got["inquiry"][4] == pytest.approx(14.7)
+    assert got["engagement"] == (2, 1, 40.0, 40.0, 40.0, 1)
+    assert got["application"] == (3, 0, None, None, None, 0)
+    assert got["verification"] == (4, 5, 0.0, 0.0, 0.0, 0)
