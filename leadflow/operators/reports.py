@@ -36,7 +36,13 @@ def with_rate(df: DataFrame) -> DataFrame:
 
 
 def add_position(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
-    """1-based rank over an already aggregated frame (one row per group)."""
+    """1-based rank over an already aggregated frame (one row per group).
+
+    The unpartitioned window gathers the frame in one task, so it is only
+    used on one row per value of a category (source, city, course,
+    counselor, month) or on a top-k: sizes set by the category domains, not
+    by the number of leads.
+    """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
