@@ -42,8 +42,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder jobs use for checkpoints, snapshots, models and stream state.
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when that setting is absent (a local run or a test) does the session
-    get a fresh folder of its own, so that ``DataFrame.checkpoint`` works too.
+    Only a local-mode session without that setting (a local run or a test)
+    gets a fresh folder of its own, so that ``DataFrame.checkpoint`` works too;
+    on a cluster the setting is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -56,6 +57,9 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir adds a per-application subfolder; use its parent.
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        # Executors cannot share a folder on the driver's own disk.
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="leadflow-")
     sc.setCheckpointDir(local)
     return local
