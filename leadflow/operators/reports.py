@@ -340,7 +340,7 @@ def counselor_workload(df: DataFrame, days: int = 14) -> DataFrame:
         .alias("stuck_share"))
 
 
-def stage_dwell(df: DataFrame, days: int = 14) -> DataFrame:
+def stage_dwell(df: DataFrame, days: int = 14, by: str | None = None) -> DataFrame:
     """Per timed stage: leads with a day count, mean, exact median and 90th percentile, and
     how many exceed the stuck threshold.
 
@@ -349,18 +349,22 @@ def stage_dwell(df: DataFrame, days: int = 14) -> DataFrame:
     group is combined map-side before the shuffle. The exact ``percentile``
     buffer holds one entry per distinct day count, which integer day counts
     keep small however many leads there are. NULL counts are left out;
-    out-of-range values are kept as stored.
+    out-of-range values are kept as stored. With ``by`` (e.g. the counselor)
+    the same figures come per value of that column and stage; a value that
+    holds a large share of the leads is still combined map-side.
     """
     timed = [(stage, f"days_in_{stage}_stage", pos + 1) for pos, stage in enumerate(FUNNEL_STAGES)
              if f"days_in_{stage}_stage" in df.columns]
-    pairs = df.select(F.explode(F.array(*[
+    keys = [by] if by else []
+    pairs = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(stage).alias("stage"), F.lit(pos).alias("position"),
                  F.col(c).cast("int").alias("days")) for stage, c, pos in timed])).alias("p"))
     d = F.col("p.days")
-    return (pairs.groupBy(F.col("p.stage").alias("stage"), F.col("p.position").alias("position"))
+    return (pairs.groupBy(*keys, F.col("p.stage").alias("stage"),
+                          F.col("p.position").alias("position"))
             .agg(F.count(d).alias("leads_with_days"), F.avg(d).alias("mean_days"),
                  F.percentile(d, [0.5, 0.9]).alias("_q"),
                  F.count_if(F.coalesce(d > days, F.lit(False))).alias("over_threshold"))
-            .select("stage", "position", "leads_with_days", "mean_days",
+            .select(*keys, "stage", "position", "leads_with_days", "mean_days",
                     F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days"),
                     "over_threshold"))

@@ -114,6 +114,11 @@ def stage_dwell_quantiles(spark: SparkSession, data_dir: str, days: int = 14) ->
     return reports.stage_dwell(leads(spark, data_dir), days)
 
 
+def stage_dwell_by_counselor(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
+    """The stage dwell figures per counselor, to find owners whose leads stall longer."""
+    return reports.stage_dwell(leads(spark, data_dir), days, by="counselor_id")
+
+
 # Shared SQL fragments for the rate columns.
 _RATE = """count(*) AS total_leads,
        CAST(sum(converted) AS BIGINT) AS converted_leads,
@@ -321,3 +326,15 @@ SELECT stage, position, count(d) AS leads_with_days, avg(d) AS mean_days,
        count(*) FILTER (WHERE d > 14) AS over_threshold
 FROM s GROUP BY stage, position
 """
+
+STAGE_DWELL_BY_COUNSELOR_SQL = """
+WITH s AS (
+  SELECT counselor_id, 'inquiry' AS stage, 1 AS position, days_in_inquiry_stage AS d FROM crm_leads
+  UNION ALL SELECT counselor_id, 'engagement', 2, days_in_engagement_stage FROM crm_leads
+  UNION ALL SELECT counselor_id, 'application', 3, days_in_application_stage FROM crm_leads
+  UNION ALL SELECT counselor_id, 'verification', 4, days_in_verification_stage FROM crm_leads)
+SELECT counselor_id, stage, position, count(d) AS leads_with_days, avg(d) AS mean_days,
+       quantile_cont(d, 0.5) AS median_days, quantile_cont(d, 0.9) AS p90_days,
+       count(*) FILTER (WHERE d > 14) AS over_threshold
+FROM s GROUP BY counselor_id, stage, position
+"""

@@ -25,6 +25,7 @@ CASES = [
     (reports.risk_factor_summary, reports.RISK_FACTOR_SUMMARY_SQL),
     (reports.counselor_workload, reports.COUNSELOR_WORKLOAD_SQL),
     (reports.stage_dwell_quantiles, reports.STAGE_DWELL_QUANTILES_SQL),
+    (reports.stage_dwell_by_counselor, reports.STAGE_DWELL_BY_COUNSELOR_SQL),
 ]
 
 
@@ -80,3 +81,15 @@ def test_stage_dwell_on_odd_rows(spark):
     assert got["engagement"] == (2, 1, 40.0, 40.0, 40.0, 1)
     assert got["application"] == (3, 0, None, None, None, 0)
     assert got["verification"] == (4, 5, 0.0, 0.0, 0.0, 0)
+
+
+def test_stage_dwell_by_counselor_keeps_null_owner(spark):
+    from leadflow.operators.reports import stage_dwell
+    rows = [("C001", 20, 1), ("C001", 2, 1), (None, 30, None), ("C002", None, 5)]
+    df = spark.createDataFrame(
+        rows, "counselor_id string, days_in_inquiry_stage int, days_in_engagement_stage int")
+    got = {(r.counselor_id, r.stage): (r.leads_with_days, r.median_days, r.over_threshold)
+           for r in stage_dwell(df, by="counselor_id").collect()}
+    assert got == {("C001", "inquiry"): (2, 11.0, 1), ("C001", "engagement"): (2, 1.0, 0),
+                   (None, "inquiry"): (1, 30.0, 1), (None, "engagement"): (0, None, 0),
+                   ("C002", "inquiry"): (0, None, 0), ("C002", "engagement"): (1, 5.0, 0)}
