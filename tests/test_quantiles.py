@@ -45,3 +45,29 @@ def test_quota_sum_is_ceiling():
             import math
             assert sum(q.values()) == math.ceil(Decimal("0.2") * (n0 + n1))
             assert all(0 <= q[k] <= sizes[k] for k in sizes)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_stage_dwell_matches_numpy(spark, seed):
+    from leadflow.operators.reports import stage_dwell
+    rng = np.random.default_rng(seed)
+    n = 300
+    cols = ["days_in_inquiry_stage", "days_in_engagement_stage"]
+    # Random day counts with NULLs, negatives and a hot counselor holding a third of the rows.
+    data = {c: [None if rng.random() < 0.2 else int(v) for v in rng.integers(-5, 60, n)]
+            for c in cols}
+    owners = ["C017" if rng.random() < 0.33 else f"C{int(rng.integers(1, 6)):03d}" for _ in range(n)]
+    df = spark.createDataFrame(list(zip(owners, *data.values())),
+                               "counselor_id string, " + ", ".join(f"{c} int" for c in cols))
+    got = {(r.counselor_id, r.stage): r for r in stage_dwell(df, by="counselor_id").collect()}
+    for owner in set(owners):
+        for c, stage in zip(cols, ["inquiry", "engagement"]):
+            values = np.array([v for o, v in zip(owners, data[c]) if o == owner and v is not None],
+                              dtype=float)
+            row = got[(owner, stage)]
+            assert row.leads_with_days == len(values)
+            assert row.over_threshold == int((values > 14).sum())
+            if len(values):
+                assert row.mean_days == pytest.approx(values.mean())
+                assert [row.median_days, row.p90_days] == pytest.approx(
+                    list(np.quantile(values, [0.5, 0.9])))
