@@ -368,3 +368,39 @@ def stage_dwell(df: DataFrame, days: int = 14, by: str | None = None) -> DataFra
             .select(*keys, "stage", "position", "leads_with_days", "mean_days",
                     F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days"),
                     "over_threshold"))
+
+
+# Response-time bands in display order: (label, lower bound inclusive, upper bound exclusive).
+# The edges are the fast-responder thresholds the feature sets use (2, 5 and 24 hours).
+RESPONSE_BANDS = [("0-2h", 0.0, 2.0), ("2-5h", 2.0, 5.0), ("5-24h", 5.0, 24.0),
+                  ("24h+", 24.0, None)]
+NO_RESPONSE = "no_response"
+NEGATIVE_RESPONSE = "negative"
+
+
+def response_band(hours: Column) -> Column:
+    """The band of a response time; NULL or NaN is ``no_response``, below 0 ``negative``."""
+    band = F.when(hours.isNull() | F.isnan(hours), F.lit(NO_RESPONSE)).when(
+        hours < 0, F.lit(NEGATIVE_RESPONSE))
+    for label, low, high in RESPONSE_BANDS:
+        band = band.when(hours < high, F.lit(label)) if high is not None else band.otherwise(
+            F.lit(label))
+    return band
+
+
+def conversion_by_response_time(df: DataFrame) -> DataFrame:
+    """Leads, converted leads and conversion rate per response-time band, every band present.
+
+    One grouped aggregation with partial aggregation; the six bands are a
+    literal dimension joined by broadcast, so empty bands show 0 leads.
+    """
+    counts = (df.groupBy(response_band(F.col("response_time_hours").cast("double")).alias("b"))
+              .agg(F.count(F.lit(1)).alias("n"),
+                   F.count_if(F.coalesce(F.col("converted") == 1, F.lit(False))).alias("c")))
+    labels = [NO_RESPONSE] + [label for label, _, _ in RESPONSE_BANDS] + [NEGATIVE_RESPONSE]
+    bands = df.sparkSession.createDataFrame([(label, i + 1) for i, label in enumerate(labels)],
+                                            "band string, position int")
+    joined = F.broadcast(bands).join(counts, F.col("band") == F.col("b"), "left").select(
+        "band", "position", F.coalesce("n", F.lit(0)).cast("bigint").alias("total_leads"),
+        F.coalesce("c", F.lit(0)).cast("bigint").alias("converted_leads"))
+    return with_rate(joined)

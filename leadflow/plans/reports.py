@@ -114,6 +114,11 @@ def stage_dwell_quantiles(spark: SparkSession, data_dir: str, days: int = 14) ->
     return reports.stage_dwell(leads(spark, data_dir), days)
 
 
+def conversion_by_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion rate per response-time band, to see how much a fast first reply matters."""
+    return reports.conversion_by_response_time(leads(spark, data_dir))
+
+
 def stage_dwell_by_counselor(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     """The stage dwell figures per counselor, to find owners whose leads stall longer."""
     return reports.stage_dwell(leads(spark, data_dir), days, by="counselor_id")
@@ -338,3 +343,21 @@ SELECT counselor_id, stage, position, count(d) AS leads_with_days, avg(d) AS mea
        count(*) FILTER (WHERE d > 14) AS over_threshold
 FROM s GROUP BY counselor_id, stage, position
 """
+
+CONVERSION_BY_RESPONSE_TIME_SQL = """
+WITH b AS (
+  SELECT CASE WHEN response_time_hours IS NULL OR isnan(response_time_hours) THEN 'no_response'
+              WHEN response_time_hours < 0 THEN 'negative'
+              WHEN response_time_hours < 2 THEN '0-2h'
+              WHEN response_time_hours < 5 THEN '2-5h'
+              WHEN response_time_hours < 24 THEN '5-24h'
+              ELSE '24h+' END AS band, converted
+  FROM crm_leads),
+c AS (SELECT band, count(*) AS n, count(*) FILTER (WHERE converted = 1) AS k FROM b GROUP BY band),
+d AS (SELECT * FROM (VALUES ('no_response', 1), ('0-2h', 2), ('2-5h', 3), ('5-24h', 4),
+                            ('24h+', 5), ('negative', 6)) t(band, position))
+SELECT d.band, d.position, coalesce(c.n, 0) AS total_leads, coalesce(c.k, 0) AS converted_leads,
+       CASE WHEN coalesce(c.n, 0) = 0 THEN 0.0 ELSE coalesce(c.k, 0) * 100.0 / c.n END
+         AS conversion_rate
+FROM d LEFT JOIN c USING (band)
+"""

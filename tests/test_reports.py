@@ -26,6 +26,7 @@ CASES = [
     (reports.counselor_workload, reports.COUNSELOR_WORKLOAD_SQL),
     (reports.stage_dwell_quantiles, reports.STAGE_DWELL_QUANTILES_SQL),
     (reports.stage_dwell_by_counselor, reports.STAGE_DWELL_BY_COUNSELOR_SQL),
+    (reports.conversion_by_response_time, reports.CONVERSION_BY_RESPONSE_TIME_SQL),
 ]
 
 
@@ -93,3 +94,14 @@ def test_stage_dwell_by_counselor_keeps_null_owner(spark):
     assert got == {("C001", "inquiry"): (2, 11.0, 1), ("C001", "engagement"): (2, 1.0, 0),
                    (None, "inquiry"): (1, 30.0, 1), (None, "engagement"): (0, None, 0),
                    ("C002", "inquiry"): (0, None, 0), ("C002", "engagement"): (1, 5.0, 0)}
+
+
+def test_response_bands_on_odd_rows(spark):
+    from leadflow.operators.reports import conversion_by_response_time
+    rows = [(None, 1), (float("nan"), 0), (0.0, 1), (1.99, 0), (2.0, 1), (24.0, None), (-1.0, 1)]
+    df = spark.createDataFrame(rows, "response_time_hours double, converted int")
+    got = {r.band: (r.position, r.total_leads, r.converted_leads, r.conversion_rate)
+           for r in conversion_by_response_time(df).collect()}
+    assert got == {"no_response": (1, 2, 1, 50.0), "0-2h": (2, 2, 1, 50.0),
+                   "2-5h": (3, 1, 1, 100.0), "5-24h": (4, 0, 0, 0.0),
+                   "24h+": (5, 1, 0, 0.0), "negative": (6, 1, 1, 100.0)}
