@@ -391,8 +391,10 @@ def response_band(hours: Column) -> Column:
 def conversion_by_response_time(df: DataFrame) -> DataFrame:
     """Leads, converted leads and conversion rate per response-time band, every band present.
 
-    One grouped aggregation with partial aggregation; the six bands are a
-    literal dimension joined by broadcast, so empty bands show 0 leads.
+    One grouped aggregation with partial aggregation. The six bands are a
+    literal dimension outer-joined to the aggregate so empty bands show 0
+    leads; the aggregate has at most one row per band, so the side Spark
+    broadcasts for this join is bounded by construction.
     """
     counts = (df.groupBy(response_band(F.col("response_time_hours").cast("double")).alias("b"))
               .agg(F.count(F.lit(1)).alias("n"),
@@ -400,7 +402,7 @@ def conversion_by_response_time(df: DataFrame) -> DataFrame:
     labels = [NO_RESPONSE] + [label for label, _, _ in RESPONSE_BANDS] + [NEGATIVE_RESPONSE]
     bands = df.sparkSession.createDataFrame([(label, i + 1) for i, label in enumerate(labels)],
                                             "band string, position int")
-    joined = F.broadcast(bands).join(counts, F.col("band") == F.col("b"), "left").select(
+    joined = bands.join(counts, F.col("band") == F.col("b"), "left").select(
         "band", "position", F.coalesce("n", F.lit(0)).cast("bigint").alias("total_leads"),
         F.coalesce("c", F.lit(0)).cast("bigint").alias("converted_leads"))
     return with_rate(joined)
