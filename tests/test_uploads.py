@@ -220,3 +220,11 @@ def test_upload_history_matches_per_file_diff(spark, sf001):
         assert row.leads == len(ids)
         assert row.seen_before == len(ids & seen)
         seen |= ids
+
+
+def test_upload_history_counts_add_up(spark, sf001):
+    stored = spark.read.parquet(f"{sf001}/crm_leads.parquet").count()
+    for r in upload_jobs.upload_history_report(spark, sf001).collect():
+        assert r.leads == r.new_leads + r.changed_leads + r.unchanged_leads
+        assert r.removed_leads == stored - r.changed_leads - r.unchanged_leads
+        assert 0 <= r.seen_before <= r.leads
