@@ -70,3 +70,21 @@ def split_groups(df: DataFrame, keys: list[str], member: str, size: str, most: i
             .withColumn("block_a", F.least("_own", "_other"))
             .withColumn("block_b", F.greatest("_own", "_other"))
             .drop("_blocks", "_own", "_other"))
+
+
+#: Rows of the filter table of ``only_ids``; 64 bits each, so the table never exceeds 2 MB.
+FILTER_ROWS = 131_072
+
+
+def only_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Inner join on ``key`` that moves few rows of ``df`` other than the wanted ones.
+
+    The wanted keys are hashed into a bitmap of fixed size, which every task can hold.
+    Rows whose bit is not set are dropped where they are read; the join decides on the rest.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_ROWS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(hash({key}), 64) AS int))")
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    near = (df.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
+            .where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits"))
+    return near.join(ids, key)

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.common import groups, pieces, read_table, split_groups, stored
+from leadflow.llm.common import groups, only_ids, pieces, read_table, split_groups, stored
 from leadflow.llm.components import connected_components
 
 COORDINATES = 48
@@ -251,7 +251,7 @@ def near_duplicates(docs: DataFrame, similarity_percent: int = 80, width: int =
     members = stored(sized.join(smallest.withColumnRenamed("set_id", "node"), "node")
                      .select(F.col("node").alias("set_id"), "root", "n",
                              F.col("least_id").alias("doc_id")), "clusters")
-    texts = docs.join(members, "doc_id")
+    texts = only_ids(docs, members, "doc_id")
     linked = (split_groups(texts, ["root"], "set_id", "n", BLOCK_ROWS)
               .select("root", "block_a", "block_b", "set_id", "text")
               .repartition("root", "block_a", "block_b")
