@@ -205,7 +205,11 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     return read_token_files(write_token_files(docs, folder, tokenizer_file, end_id), folder)
 
 
+def word_tokenizer() -> str:
+    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token files of the whole ``documents`` table, with id 2 at each document's end."""
-    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return tokenized(read_table(spark, data_dir, "documents"), tokenizer_file, end_id=2)
+    return tokenized(read_table(spark, data_dir, "documents"), word_tokenizer(), end_id=2)
