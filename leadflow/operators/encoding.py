@@ -86,19 +86,11 @@ def apply_label_codes(df: DataFrame, vocabulary: DataFrame, columns: list[str] |
     return out
 
 
-# One-hot columns are data dependent; refuse a vocabulary this large rather
-# than silently producing a table with unbounded width.
-MAX_ONE_HOT_VALUES = 5000
-
-
 def one_hot_values(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """Sorted distinct non-null values per column (the fitted one-hot vocabulary)."""
     pairs = (df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("p"))
         .select("p.*").where(F.col("value").isNotNull()).distinct())
-    n = pairs.count()
-    if n > MAX_ONE_HOT_VALUES:
-        raise ValueError(f"{n} distinct category values; one-hot output would be too wide")
     values: dict[str, list[str]] = {c: [] for c in columns}
     for row in pairs.collect():
         values[row.column_name].append(row.value)

@@ -172,28 +172,27 @@ def analytics_overview(df: DataFrame, stages: DataFrame, start_date: str | None
                 F.avg("total_whatsapp_messages").alias("avg_msgs"),
                 section.alias("section")))
 
-    # The aggregate is referenced once: a full outer join with the stage list
-    # keeps every grouped row, matches funnel rows to their stage, and adds
-    # the stages nobody is in, so the table is scanned and shuffled once.
-    stage_keys = F.broadcast(stages.select(F.col("stage").alias("_stage"),
-                                           F.lit("funnel").alias("_funnel")))
-    joined = agg.join(stage_keys, (F.col("section") == F.col("_funnel"))
-                      & (F.col("current_stage") == F.col("_stage")), "full_outer")
-    joined = joined.where(F.col("_stage").isNotNull() | (F.col("section") != "funnel"))
-    section_col = F.coalesce(F.col("section"), F.lit("funnel"))
+    # A zero row per stage, grouped again with the rest, adds the stages nobody is in and
+    # marks those that the funnel lists. The lead table is still scanned once.
+    zero = stages.select(F.lit("funnel").alias("section"), F.col("stage").alias("current_stage"),
+                         F.lit(0).cast("bigint").alias("total_leads"), F.lit(True).alias("listed"))
+    values = ["converted_leads", "conversion_rate", "avg_form", "avg_calls_", "avg_msgs", "listed"]
+    joined = (agg.unionByName(zero, allowMissingColumns=True).groupBy("section", *keys)
+              .agg(F.sum("total_leads").alias("total_leads"), *[F.max(c).alias(c) for c in values])
+              .where((F.col("section") != "funnel") | F.col("listed")))
+    section_col = F.col("section")
     is_counselors = section_col == "counselors"
     is_monthly = section_col == "monthly"
     is_funnel = section_col == "funnel"
     group_value = (F.when(section_col == "source", F.col("source"))
                    .when(section_col == "city", F.col("city"))
                    .when(section_col == "course", F.col("course_interest"))
-                   .when(is_funnel, F.col("_stage"))
+                   .when(is_funnel, F.col("current_stage"))
                    .when(is_counselors, F.col("counselor_id")))
     grouped = joined.select(*_overview_row(
         section=section_col, group_value=group_value,
         year=F.when(is_monthly, F.col("year")), month=F.when(is_monthly, F.col("month")),
-        total_leads=F.when(is_funnel, F.coalesce("total_leads", F.lit(0)))
-                     .otherwise(F.col("total_leads")),
+        total_leads=F.col("total_leads"),
         converted_leads=F.when(~is_funnel, F.col("converted_leads")),
         conversion_rate=F.when(~is_funnel, F.col("conversion_rate")),
         avg_form_completion=F.when(is_counselors, F.coalesce("avg_form", F.lit(0.0))),
@@ -214,17 +213,13 @@ def conversion_cube(df: DataFrame) -> DataFrame:
     """
     keys = ["source", "city", "course_interest"]
     level = F.concat(*[F.grouping(k).cast("string") for k in keys])
-    cube = df.cube(*keys).agg(*rate_aggregates(), level.alias("level"))
-    # An empty input yields no grand-total row from the cube. A full outer
-    # join with a one-row frame on the grand total's level adds it (0 leads)
-    # while referencing the cube, and so scanning the table, only once.
-    one = df.sparkSession.range(1).select(F.lit("111").alias("_total_level"))
-    joined = cube.join(one, F.col("level") == F.col("_total_level"), "full_outer")
-    out = joined.select(
-        "source", "city", "course_interest", F.coalesce("level", "_total_level").alias("level"),
-        F.coalesce("total_leads", F.lit(0)).cast("bigint").alias("total_leads"),
-        "converted_leads")
-    return with_rate(out)
+    some = [["source", "city", "course_interest"], ["source", "city"], ["source", "course_interest"],
+            ["city", "course_interest"], ["source"], ["city"], ["course_interest"]]
+    groups = df.groupingSets(some, *keys).agg(*rate_aggregates(), level.alias("level"))
+    # A plain aggregate gives a row for an empty table too; grouping sets don't.
+    total = df.agg(*rate_aggregates()).withColumn("level", F.lit("111"))
+    return groups.unionByName(total, allowMissingColumns=True).select(
+        *keys, "level", "total_leads", "converted_leads", "conversion_rate")
 
 
 def source_month_conversion(df: DataFrame) -> DataFrame:

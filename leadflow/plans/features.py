@@ -186,9 +186,6 @@ def indicator_correlations(df: DataFrame, columns: list[str], target: str = "con
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns])).alias("p"))
         .select("_y", "p.*").where(F.col("value").isNotNull())
         .groupBy("column", "value").agg(F.count(F.lit(1)).alias("nv"), F.sum("_y").alias("sv")))
-    count = per_value.count()
-    if count > encoding.MAX_ONE_HOT_VALUES:
-        raise ValueError(f"{count} distinct category values; too many one-hot columns to rank")
     values = {c: [] for c in columns}
     for r in per_value.select("column", "value").collect():
         values[r.column].append(r.value)
@@ -202,7 +199,7 @@ def indicator_correlations(df: DataFrame, columns: list[str], target: str = "con
     sxy = sv - nv * sy / n
     sxx = nv - nv * nv / n
     syy_c = syy - sy * sy / n
-    return (per_value.join(F.broadcast(name_df), ["column", "value"])
+    return (per_value.join(name_df, ["column", "value"])
             .select("feature", _correlation(sxy, sxx, syy_c).alias("correlation")))
 
 

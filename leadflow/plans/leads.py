@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadflow.operators import filters, profile, worklists
+from leadflow.schema import LEAD_NAMES
 from leadflow.session import new_run_dir
 from leadflow.sources.export import read_leads_csv, write_leads_csv
 from leadflow.sources.tables import leads, read_table
@@ -50,6 +52,14 @@ def preview_leads(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return worklists.preview(leads(spark, data_dir), n)
 
 
+def lead_by_id(spark: SparkSession, data_dir: str, lead_id: str | None = None) -> DataFrame:
+    """The stored lead with exactly this id, or no row; by default the one with the smallest id."""
+    rows = leads(spark, data_dir).select(*LEAD_NAMES)
+    if lead_id is None:
+        return rows.orderBy("lead_id").limit(1)
+    return rows.where(F.col("lead_id") == lead_id)
+
+
 def lead_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lead named by each rescore ticket, or not found."""
     return worklists.lookup_leads(read_table(spark, data_dir, "rescore_requests"),

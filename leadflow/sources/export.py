@@ -30,5 +30,7 @@ def read_leads_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back with the stored column types."""
     # The reader reports an unquoted empty field as ``nullValue``; a marker
     # that never occurs in data keeps a quoted empty field an empty string.
+    # Fields may hold line breaks; part files keep the read parallel all the same.
     return (spark.read.schema(LEAD_SCHEMA).options(**CSV_OPTIONS)
-            .option("nullValue", NULL_MARKER).option("enforceSchema", "false").csv(path))
+            .option("nullValue", NULL_MARKER).option("enforceSchema", "false")
+            .option("multiLine", "true").csv(path))

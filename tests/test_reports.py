@@ -105,3 +105,10 @@ def test_response_bands_on_odd_rows(spark):
     assert got == {"no_response": (1, 2, 1, 50.0), "0-2h": (2, 2, 1, 50.0),
                    "2-5h": (3, 1, 1, 100.0), "5-24h": (4, 0, 0, 0.0),
                    "24h+": (5, 1, 0, 0.0), "negative": (6, 1, 1, 100.0)}
+
+
+def test_cube_of_no_leads_is_the_grand_total(spark, sf001):
+    from leadflow.operators.reports import conversion_cube
+    empty = spark.read.parquet(f"{sf001}/crm_leads.parquet").where("lead_id IS NULL")
+    rows = conversion_cube(empty).collect()
+    assert [(r.level, r.total_leads, r.conversion_rate) for r in rows] == [("111", 0, 0.0)]
