@@ -27,6 +27,15 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal rows that name files over as many tasks as there are files.
+
+    With a number given, Spark doesn't merge the partitions, which are tiny although the
+    files behind them are not.
+    """
+    return df.repartition(max(1, df.select(key).distinct().count()), key)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of few rows, so one slice's texts stay small in memory."""
     for batch in batches:

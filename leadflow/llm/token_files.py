@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadflow.llm.common import pieces, read_table, stored
+from leadflow.llm.common import pieces, read_table, spread, stored
 from leadflow.session import new_run_dir
 
 #: Magic numbers of the seekable zstandard format and of a free skippable frame.
@@ -194,7 +194,7 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
 
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     """Every document in the files: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32``."""
-    return (manifest.select("file", "start").repartition("file")
+    return (spread(manifest.select("file", "start"), "file")
             .mapInArrow(partial(_read, folder=folder),
                         "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 
-from leadflow.llm.common import groups, stored
+from leadflow.llm.common import groups, spread, stored
 from leadflow.session import new_run_dir
 
 PIECE = 1 << 20
@@ -116,7 +116,7 @@ def normalise_archives(paths: DataFrame, folder: str) -> DataFrame:
     text = {"file", *_FIELDS}
     schema = pa.schema([(c.split()[0], pa.string() if c.split()[0] in text else pa.int64())
                         for c in INDEX.split(", ")])
-    return stored(paths.select("path").where("path IS NOT NULL").repartition("path")
+    return stored(spread(paths.select("path").where("path IS NOT NULL"), "path")
                   .mapInArrow(partial(_normalise, folder=folder, schema=schema), INDEX), "index")
 
 
@@ -144,7 +144,7 @@ def _measure(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Reco
 
 def measure_records(index: DataFrame, folder: str) -> DataFrame:
     """Fetch every record of ``index`` and add its payload's ``read_bytes`` and ``read_digest`` (SHA-256)."""
-    return (index.repartition("file").sortWithinPartitions("file", "offset")
+    return (spread(index, "file").sortWithinPartitions("file", "offset")
             .mapInArrow(partial(_measure, folder=folder), f"{INDEX}, read_bytes bigint, read_digest string"))
 
 
