@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +37,32 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(max(1, df.select(key).distinct().count()), key)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices of few rows, so one slice's texts stay small in memory."""
+#: What a Python worker keeps for its later tasks of the same operator, by operator.
+_KEPT: dict[str, Any] = {}
+
+
+def kept(operator: str, make: Callable[[], Any]) -> Any:
+    """The object that an earlier task of ``operator`` made in this worker, or a new one."""
+    if operator not in _KEPT:
+        _KEPT[operator] = make()
+    return _KEPT[operator]
+
+
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = 256,
+           operator: str | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into slices of few rows, so one slice's texts stay small in memory.
+
+    Spark uses Python workers again for later tasks, and they share the executor's memory
+    with it in between. So what other operators than ``operator`` have kept is dropped
+    first, and memory that Arrow has freed goes back to the system at the end.
+    """
+    for other in _KEPT.keys() - {operator}:
+        del _KEPT[other]
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:

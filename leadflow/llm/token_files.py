@@ -19,7 +19,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from typing import BinaryIO
 
 import numpy as np
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from leadflow.llm.common import pieces, read_table, spread, stored
+from leadflow.llm.common import kept, pieces, read_table, spread, stored
 from leadflow.session import new_run_dir
 
 #: Magic numbers of the seekable zstandard format and of a free skippable frame.
@@ -76,11 +76,6 @@ class Encoder:
                 for t, ws in zip(texts, split)]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
 class FrameWriter:
     """Writes one document after the other, then the ids and the seek table."""
 
@@ -138,10 +133,13 @@ def read_frames(file: BinaryIO, wanted: Iterable[int] | None = None
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: Broadcast,
            end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = _encoder(tokenizer.value), struct.pack("<I", end_id)
+    # A new tokenizer has another name, so it never meets the words of the last one.
+    operator = f"tokens {xxhash.xxh64_hexdigest(tokenizer.value)}"
+    encoder = kept(operator, lambda: Encoder(tokenizer.value))
+    end = struct.pack("<I", end_id)
     files, base = pafs.FileSystem.from_uri(folder)
     path, first, tokens, writer, out = f"{base}/{uuid.uuid4().hex}.zst", None, 0, None, None
-    for piece in pieces(batches):
+    for piece in pieces(batches, operator=operator):
         if writer is None:
             out = files.open_output_stream(path, compression=None)
             writer, first = FrameWriter(out), piece.column("doc_id")[0].as_py()
