@@ -125,6 +125,18 @@ def test_rescore(spark, sf001, tmp_path):
             assert updated[r.lead_id] == r.conversion_probability
 
 
+def test_rescore_keeps_the_scores_of_an_earlier_snapshot(spark, sf001, tmp_path):
+    scored = scoring.score_unscored_leads(spark, sf001, snapshot_root=str(tmp_path))
+    out = scoring.rescore_leads(spark, sf001, snapshot_root=str(tmp_path),
+                                input_path=scored.snapshot_path)
+    after = spark.read.parquet(out.snapshot_path)
+    assert after.count() == scored.count()
+    assert after.where("conversion_probability IS NULL").count() == 0
+    named = out.where("found").select("lead_id")
+    assert (after.join(named, "lead_id", "left_anti")
+            .exceptAll(scored.join(named, "lead_id", "left_anti")).count() == 0)
+
+
 def test_baselines_beat_majority(spark, sf001):
     out = {r.model: r for r in modeling.compare_baseline_models(spark, sf001).collect()}
     rows = baseline_split_rows(spark, sf001).where("split = 'test'")
