@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.session import shared_dir
-from leadflow.sources import uploads
+from leadflow.session import new_run_dir, shared_dir
+from leadflow.sources import history, uploads
 from leadflow.sources.tables import leads, read_leads, read_table
 
 
@@ -59,6 +59,17 @@ def upload_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                   leads(spark, data_dir))
 
 
+def lead_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version that uploads gave each lead, with its span of time, and return them.
+
+    ``history.leads_as_of`` reads the lead table of any time from the result.
+    """
+    out_dir = out_dir or new_run_dir(spark, "lead_history")
+    history.lead_versions(read_table(spark, data_dir, "upload_files"),
+                          read_table(spark, data_dir, "lead_uploads")).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 _MISSING = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'NULL', 'null', 'None', '<NA>', '#N/A')"
 _INTS = ["total_calls", "total_whatsapp_messages", "total_emails", "email_opened",
          "whatsapp_replied", "form_completion_percentage", "days_since_last_interaction",

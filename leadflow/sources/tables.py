@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadflow.schema import LEAD_NAMES
 
 TABLES = ("crm_leads", "upload_files", "lead_uploads", "score_requests",
-          "rescore_requests", "funnel_stages")
+          "rescore_requests", "funnel_stages", "stage_changes")
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("crm_leads", "upload_files", "lead_uploads", "score_requests", "rescore_requests",
-          "funnel_stages")
+          "funnel_stages", "stage_changes")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
