@@ -8,7 +8,7 @@ The package is organised by what each layer does:
 * ``operators`` – DataFrame -> DataFrame building blocks: filters, reports,
   work lists, profiles, splits and metrics;
 * ``models``    – Spark ML pipelines for the served scorer and the baselines;
-* ``streaming`` – Structured Streaming jobs over the scoring-request log;
+* ``streaming`` – Structured Streaming jobs over the request and stage-change logs;
 * ``plans``     – runnable jobs that take ``(spark, data_dir)`` and return a
   DataFrame, composed from the layers above.
 """
