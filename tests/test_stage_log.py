@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from leadflow.operators.drift import field_drift
 from leadflow.operators.metrics import quality_by_group
 from leadflow.plans import scoring, stage_log, streams, uploads
@@ -98,3 +100,13 @@ def test_history_ends_with_the_last_accepted_file(spark, sf001):
     loaded = uploads.upload_leads(spark, sf001, last).select(*UPLOAD_NAMES)
     assert not loaded.isEmpty()
     assert current.exceptAll(loaded).isEmpty() and loaded.exceptAll(current).isEmpty()
+
+
+def test_rejected_file_is_an_error_and_writes_nothing(spark, tmp_path):
+    files, lines = _frames(spark, [_line(1, 2, "a"), _line(1, 3, "a")], [(1, FULL)])
+    files.write.parquet(str(tmp_path / "upload_files.parquet"))
+    lines.write.parquet(str(tmp_path / "lead_uploads.parquet"))
+    for upload_id in (None, 1):
+        with pytest.raises(ValueError, match="upload 1 cannot be loaded: repeated_key"):
+            scoring.load_score_rank(spark, str(tmp_path), upload_id, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
