@@ -120,6 +120,22 @@ def test_shards_are_even_and_keep_copies_together(docs):
     assert all(len(h) == 1 for h in homes.values())
 
 
+@pytest.mark.parametrize("sizes, cut", [
+    ([2] * 400, 0),  # every text occurs twice
+    ([2] * 402, 2),  # 201 places in each shard: one is left over in each
+    ([200] + [3] * 60 + [2] * 110, 1),  # a third of all rows, more than a shard holds
+])
+def test_copies_share_a_shard_without_unlinked_documents(spark, sizes, cut):
+    links = [k for k, n in enumerate(sizes) for _ in range(n)]
+    rows = shard_documents(spark.createDataFrame(list(enumerate(links)), "doc_id bigint, copy bigint"),
+                           "copy", shards=4).collect()
+    counts, homes = Counter(r.shard for r in rows), {}
+    for r in rows:
+        homes.setdefault(r.copy, set()).add(r.shard)
+    assert len(rows) == len(links) and max(counts.values()) - min(counts.values()) <= 1
+    assert sorted(len(h) for h in homes.values() if len(h) > 1) == [2] * cut
+
+
 def test_empty_tables(spark, nothing):
     items = spark.createDataFrame([], "item_id bigint, text string")
     assert near_duplicates(nothing).count() == 0
