@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.common import read_table, stored
-from leadflow.llm.decontamination import contamination
+from leadflow.llm.decontamination import find_altered_passages, find_passages, index_items
 from leadflow.llm.language_id import fit_languages, identify_languages
 from leadflow.llm.mixing import mix_sources
 from leadflow.llm.near_duplicates import near_duplicates
@@ -42,9 +42,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    return _without(docs, contamination(docs, read_table(spark, data_dir, "benchmark"))
-                    .where("contaminated"))
+    """Drop documents that hold a passage of the benchmark, or an item of it with few words altered."""
+    items = read_table(spark, data_dir, "benchmark")
+    indexed = index_items(docs, items)
+    return _without(docs, find_passages(docs, items, indexed=indexed).select("doc_id").union(
+        find_altered_passages(docs, items, indexed).select("doc_id")))
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ The index holds one posting (term, document, position) for every word of the tra
 texts that the benchmark uses too. A window of an item is searched from its rarest
 terms: their postings, moved back by the term's place in the item, name the shifts at
 which the item could stand in a document. A shift that the two rarest terms of a window
-agree on is a proximity match. It is then compared with the text word by word, which
-leaves the exact phrases.
+agree on is then compared with the text word by word, which leaves the exact phrases.
+
+The same postings give proximity matches: places where most words of an item stand in
+order and close together, though some were changed, added or left out.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from leadflow.llm.common import only_ids, read_table, stored
 
 WINDOW = 10
+#: One in so many words of an item may be missing from a proximity match.
+WORDS_PER_CHANGE = 5
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -64,7 +68,19 @@ def _anchors(item_words: DataFrame, index: DataFrame, window: int) -> DataFrame:
             .select("item", "n", "a.ipos", "a.term"))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def index_items(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The items' words and the postings of their terms in ``docs``, for both kinds of match."""
+    item_words = (items.select("item_id", F.filter(_split("text"), lambda w: w != "").alias("w"))
+                  .where(F.size("w") > 0).distinct()
+                  .select("item_id", F.xxhash64("item_id", "w").alias("item"), F.size("w").alias("n"),
+                          F.posexplode("w").alias("ipos", "word")))
+    item_words = stored(item_words.withColumn("term", _term("word"))
+                        .withColumn("word", _exact("word")), "items")
+    return item_words, build_index(docs, item_words.select("term").distinct())
+
+
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
+                  indexed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Every run of at least ``window`` words that a document shares with an item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``;
@@ -74,16 +90,10 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
     NULL, empty and wordless texts match nothing, nor do rows without a ``doc_id``.
     Repeated rows give their runs once. Places in a document count an empty word before
-    a leading separator.
+    a leading separator. ``indexed`` is the result of ``index_items``, if there is one.
     """
     docs = docs.select("doc_id", "text")
-    item_words = (items.select("item_id", F.filter(_split("text"), lambda w: w != "").alias("w"))
-                  .where(F.size("w") > 0).distinct()
-                  .select("item_id", F.xxhash64("item_id", "w").alias("item"), F.size("w").alias("n"),
-                          F.posexplode("w").alias("ipos", "word")))
-    item_words = stored(item_words.withColumn("term", _term("word"))
-                        .withColumn("word", _exact("word")), "items")
-    index = build_index(docs, item_words.select("term").distinct())
+    item_words, index = indexed or index_items(docs, items)
 
     anchors = _anchors(item_words.select("item", "n", "ipos", "term").distinct(), index, window)
     shifts = (index.join(anchors, "term")
@@ -109,6 +119,58 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
             .select("doc_id", "text_hash", "item_id", "doc_from", "item_from", "n_words"))
 
 
+def find_altered_passages(docs: DataFrame, items: DataFrame,
+                          indexed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Every document that holds an item with few words changed, added or left out.
+
+    Of an item's ``n`` words, all but ``n // WORDS_PER_CHANGE`` must stand in the document in
+    order, none of them shifted against another by more than about twice that number. Items
+    without a change match too. Returns ``doc_id``, ``text_hash``, ``item_id`` and ``n_words``
+    (words found in order). Odd rows and ``indexed`` are as for ``find_passages``.
+    """
+    item_words, index = indexed or index_items(docs, items)
+    terms = (item_words.select("item", "n", "ipos", "term").distinct()
+             .withColumn("changes", F.floor(F.col("n") / WORDS_PER_CHANGE).cast("int")))
+    # Of the 2c + 2 rarest words, c + 2 are left after c changes.
+    counts = index.groupBy("term").agg(F.count("*").alias("times"))
+    rarest = (terms.join(counts, "term", "left").groupBy("item", "n", "changes")
+              .agg(F.sort_array(F.collect_list(F.struct(
+                  F.coalesce("times", F.lit(0)).alias("times"), "ipos", "term"))).alias("t"))
+              .select("item", "n", "changes", F.explode(F.slice(
+                  "t", F.lit(1), 2 * F.col("changes") + 2)).alias("a"))
+              .select("item", "n", "changes", "a.ipos", "a.term"))
+    # Shifts lie within c of each other, so two neighbouring bands of c + 1 hold them all.
+    band = F.floor((F.col("pos") - F.col("ipos")) / (F.col("changes") + 1))
+    near = stored(index.join(rarest, "term")
+                  .withColumn("band", F.explode(F.array(band - 1, band)))
+                  .groupBy("doc_id", "item", "n", "changes", "band")
+                  .agg(F.count_distinct("ipos").alias("agree"))
+                  .where(F.col("agree") >= F.least(F.col("changes") + 2, F.col("n")))
+                  .select("doc_id", "item", "n", "changes", "band"), "bands")
+
+    texts = only_ids(docs.select("doc_id", "text"), near.select("doc_id").distinct(), "doc_id")
+    places = (texts.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                           F.posexplode(_split("text")).alias("pos", "word"))
+              .distinct().withColumn("term", _term("word")))
+    wanted = near.join(terms.select("item", "ipos", "term"), "item")
+    # The longest rising row of item places: ends[k] is the least end of those of k + 1 words.
+    order = F.transform(F.sort_array(F.collect_list(F.struct("pos", (-F.col("ipos")).alias("back")))),
+                        lambda x: -x["back"])
+
+    def longer(ends: Column, ipos: Column) -> Column:
+        kept = F.filter(ends, lambda e: e < ipos)
+        return F.concat(kept, F.array(ipos), F.slice(ends, F.size(kept) + 2, F.size(ends)))
+
+    found = (places.join(wanted, ["doc_id", "term"])
+             .where(band.between(F.col("band"), F.col("band") + 1))
+             .groupBy("doc_id", "text_hash", "item", "n", "changes", "band").agg(order.alias("order"))
+             .withColumn("n_words", F.size(F.aggregate("order", F.array().cast("array<int>"), longer)))
+             .where(F.col("n_words") >= F.col("n") - F.col("changes"))
+             .groupBy("doc_id", "text_hash", "item").agg(F.max("n_words").alias("n_words")))
+    return (found.join(item_words.select("item", "item_id").distinct(), "item")
+            .select("doc_id", "text_hash", "item_id", "n_words"))
+
+
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """How much of every document stands in the benchmark.
 

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from leadflow.llm.components import connected_components
-from leadflow.llm.decontamination import contamination
+from leadflow.llm.decontamination import contamination, find_altered_passages
 from leadflow.llm.mixing import mix_sources, source_targets
 from leadflow.llm.near_duplicates import match_threshold, near_duplicates
 from leadflow.llm.sharding import shard_documents
@@ -90,6 +90,19 @@ def test_contamination_matches_a_scan(spark, docs):
     assert len(got) == len(rows) and {r[0]: tuple(r[1:]) for r in got} == want
 
 
+def test_altered_passages_are_found(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve".split()
+    around = lambda words: " ".join(["before", "it", *words, "and", "after"])
+    texts = [around(item), around(item[:6] + ["other"] + item[7:]), around(item[:6] + ["more"] + item[6:]),
+             around(item[:5] + item[6:]), around(item[::-1]), around(item[:6]),
+             around([w for x in item for w in (x, "a", "b", "c")]), None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, "!")], "item_id bigint, text string")
+    got = {r.doc_id: (r.item_id, r.n_words) for r in find_altered_passages(docs, items).collect()}
+    assert got == {0: (1, 12), 1: (1, 11), 2: (1, 12), 3: (1, 11)}
+    assert {r.doc_id for r in contamination(docs, items).where("contaminated").collect()} == {0}
+
+
 def test_targets_share_out_what_full_sources_leave(spark):
     sizes = [("a", 10), ("b", 10_000), ("c", 0), ("d", 300), (None, 5)]
     got = {r.source: r.target for r in source_targets(
