@@ -40,6 +40,8 @@ SKIPPED = frozenset("button form head iframe noscript object script select style
 BLOCKS = frozenset(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer h1 h2 h3 "
     "h4 h5 h6 header hr html li main nav ol p pre section table tbody td tfoot th thead tr ul".split())
+#: Elements that can stand in a head. Any other ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that an opening tag of the same kind closes.
 SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
 #: Words in tag names, classes and ids that speak against and for an article.
@@ -77,7 +79,13 @@ class Page(HTMLParser):
             parent.linked += node.length if node.tag == "a" else node.linked
             parent.marks += node.marks
 
+    def _end_head(self) -> None:
+        if self.nodes[self._open[-1]].tag == "head":
+            self._close(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS or tag in SKIPPED:
             self._block += 1
         if tag in VOID:
@@ -119,6 +127,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self._skipped or not data:
             return
         node = self.nodes[self._open[-1]]

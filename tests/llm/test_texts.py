@@ -117,3 +117,12 @@ def test_main_text_of_pages(spark):
     assert got == {r[0]: r[3] for r in rows}
     assert extract_main_text(pages.limit(0), fit_trees(pages.limit(0))).count() == 0
     assert len(Page("<p>a<p>b").nodes) == 3
+
+
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><meta charset=utf-8><body><p>some text</p></body></html>",
+    "<head><title>t</title><noscript><img src=x></noscript><link href=y><p>some text",
+    "<head><title>t</title>\nsome text",
+])
+def test_a_head_ends_where_the_body_begins(html):
+    assert "".join(data for _, _, data in Page(html).texts).strip() == "some text"
