@@ -12,6 +12,7 @@ The trees learn from pages that mark their article with ``article`` or ``main``.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -139,12 +140,12 @@ class Page(HTMLParser):
     def features(self) -> np.ndarray:
         """One row per element."""
         rows, whole = [], max(1, self.nodes[0].length)
+        same = Counter((n.parent, n.tag) for n in self.nodes)
         for i, n in enumerate(self.nodes):
-            beside = self.nodes[n.parent].children if i else [0]
-            alike = sum(self.nodes[k].tag == n.tag for k in beside[:50])
+            beside = len(self.nodes[n.parent].children) if i else 1
             text = max(1, n.length)
             rows.append((
-                n.depth, len(n.children), len(beside), alike, log1p(n.length), n.length / whole,
+                n.depth, len(n.children), beside, same[n.parent, n.tag], log1p(n.length), n.length / whole,
                 n.linked / text, n.marks / text, len(n.children) / text,
                 len(n.words & NOISE_WORDS), len(n.words & ARTICLE_WORDS), n.tag == "p", n.tag == "a",
                 n.tag in ("li", "ul", "ol"), n.tag[0] == "h" and n.tag[1:].isdigit()))

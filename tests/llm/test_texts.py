@@ -119,6 +119,11 @@ def test_main_text_of_pages(spark):
     assert len(Page("<p>a<p>b").nodes) == 3
 
 
+def test_all_siblings_are_counted():
+    rows = Page("<ul>" + "<li>x" * 70 + "</ul>" + "<div>y</div>" * 60 + "<p>z" * 3).features()
+    assert rows[-1][2:4].tolist() == [64, 3] and rows[2][2:4].tolist() == [70, 70]
+
+
 @pytest.mark.parametrize("html", [
     "<html><head><title>t</title><meta charset=utf-8><body><p>some text</p></body></html>",
     "<head><title>t</title><noscript><img src=x></noscript><link href=y><p>some text",
