@@ -55,10 +55,11 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     The schedule takes whole passes over a source but for one document where it ends, which
     is rounded. Documents without words take no part.
     """
-    times = (mix_sources(docs).where("size > 0")
-             .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    times = (mix_sources(rows, carried=("row_key",)).where("size > 0")
+             .select("row_key", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
              .where("times > 0"))
-    return (docs.join(stored(times, "times"), "doc_id")
+    return (rows.join(stored(times, "times"), "row_key")
             .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times"))))
             .select(*docs.columns))
 

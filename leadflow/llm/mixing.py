@@ -128,18 +128,19 @@ def schedule_mix(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return pieces.join(slots, same).select("slot", "source", "doc_id", "first", "from_word", "n_words")
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """How much of every document the mix takes.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are ignored.
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words of the text),
     ``source_size``, ``target`` (words wanted from its source) and ``taken`` (words that
-    the schedule takes, repeats counted). The result depends on the rows alone.
+    the schedule takes, repeats counted), then the columns ``carried`` of ``docs``, such as
+    a key that tells rows with one id apart. The result depends on the rows alone.
 
     A NULL source is a source like any other, named last. NULL, empty and blank texts
     have no words and are never taken. Equal rows each keep a place of their own.
     """
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carried), "sizes")
     targets = stored(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))),
                      "targets")
     placed = stored(_places(sizes), "places")
@@ -149,11 +150,11 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     used = placed.where("size > 0").join(
         taken.select(F.col("source").alias("s"), F.col("first").alias("f"), "taken"),
         F.col("source").eqNullSafe(F.col("s")) & (F.col("first") == F.col("f")), "left")
-    rows = used.select("doc_id", "source", "size", F.coalesce("taken", F.lit(0)).alias("taken")).union(
-        placed.where("size = 0").select("doc_id", "source", "size", F.lit(0).cast("bigint")))
+    rows = used.select("doc_id", "source", "size", F.coalesce("taken", F.lit(0)).alias("taken"), *carried).union(
+        placed.where("size = 0").select("doc_id", "source", "size", F.lit(0).cast("bigint"), *carried))
     wanted = targets.withColumnRenamed("source", "s")
     return (rows.join(wanted, F.col("source").eqNullSafe(F.col("s")))
-            .select("doc_id", "source", "size", "source_size", "target", "taken"))
+            .select("doc_id", "source", "size", "source_size", "target", "taken", *carried))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import weighted_sources
 from leadflow.llm.components import connected_components
 from leadflow.llm.decontamination import contamination, find_altered_passages
 from leadflow.llm.mixing import mix_sources, source_targets
@@ -121,6 +122,13 @@ def test_mix_comes_near_its_targets(docs):
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(5)).collect()))
 
 
+def test_mixed_rows_may_share_an_id_or_have_none(spark):
+    rows = [(i, f"text {k} " + "word " * 100, "x") for k, i in enumerate([1, 7, 7, 7, None, None])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = [tuple(r) for r in weighted_sources(spark, docs, "").collect()]
+    assert sorted(mixed, key=lambda r: r[1]) == rows
+
+
 def test_shards_are_even_and_keep_copies_together(docs):
     rows = shard_documents(docs.withColumn("copy", F.xxhash64("text")).drop("row"), "copy", shards=4).collect()
     sizes = Counter(r.shard for r in rows)
