@@ -1,6 +1,7 @@
 """Document fingerprints: a Merkle tree over a text's paragraphs and sections.
 
-The leaves are paragraphs; a long one is cut into pieces of about eight words. The cuts
+The leaves are paragraphs; a long one is cut into pieces of about eight words, or of some
+characters where a long stretch has no blank, as in Chinese, Japanese or Thai. The cuts
 depend on the words around them only, so an edit changes the pieces it touches and no
 others. About eight leaves form a section, closed by a blank line or by the digest of its
 last leaf. A section's digest covers its leaves, the root covers the sections.
@@ -26,21 +27,34 @@ from leadflow.llm.common import pieces
 
 #: One in so many words ends a leaf, one in so many leaves ends a section.
 WORDS_PER_LEAF = LEAVES_PER_SECTION = 8
+#: After so many bytes without a blank, a leaf may end between characters: at one in so many.
+LONG_STRETCH, CHARACTERS_PER_LEAF = 48, 16
 #: Hex digits kept of the digests below the root.
 DIGITS = 8
 _MIX = np.random.default_rng(11).integers(1, 2**32, 13)
 
 
 def _leaves(text: bytes) -> list[bytes]:
-    """The text cut after line breaks and after words whose last letters hash to zero."""
+    """The text cut after line breaks and after words whose last letters hash to zero.
+
+    In a long stretch without a blank, the same hash cuts between characters.
+    """
     raw = np.frombuffer(text, np.uint8)
     if not len(raw):
         return []
     near = np.zeros(len(raw), np.uint32)
     for back in range(1, 13):  # letters that decide, enough to look past punctuation marks
         near[back:] += raw[:-back] * np.uint32(_MIX[back])
-    ends = (raw == 32) & (((near * np.uint32(2_246_822_519)) >> 16) % WORDS_PER_LEAF == 0)
-    cuts = np.flatnonzero(ends | (raw == 10)) + 1
+    mixed = (near * np.uint32(2_246_822_519)) >> 16
+    ends = ((raw == 32) & (mixed % WORDS_PER_LEAF == 0)) | (raw == 10)
+    blanks = np.flatnonzero((raw == 32) | (raw == 10))
+    gaps = np.diff(blanks, prepend=-1, append=len(raw))
+    for k in np.flatnonzero(gaps > LONG_STRETCH):
+        stop = blanks[k] if k < len(blanks) else len(raw)
+        start = stop - gaps[k] + 1 + LONG_STRETCH
+        first = (raw[start:stop] & 0xC0) != 0x80  # a character begins here
+        ends[start - 1:stop - 1] |= first & (mixed[start:stop] % CHARACTERS_PER_LEAF == 0)
+    cuts = np.flatnonzero(ends) + 1
     places = [0, *cuts.tolist(), len(raw)]
     return [text[a:b] for a, b in zip(places, places[1:]) if b > a]
 

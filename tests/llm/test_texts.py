@@ -12,7 +12,7 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
-from leadflow.llm.fingerprints import compare_versions, edited_leaves, fingerprint, likeness
+from leadflow.llm.fingerprints import _leaves, compare_versions, edited_leaves, fingerprint, likeness
 from leadflow.llm.language_id import fit_languages, identify_languages
 from leadflow.llm.main_text import Page, extract_main_text, fit_trees
 from leadflow.llm.token_files import read_frames, tokenized, write_token_files
@@ -66,6 +66,16 @@ def test_fingerprints_tell_and_locate_edits(spark):
     assert [got[i].u_likeness for i in (1, 2, 3)] == [1, 1, 0]
 
 
+def test_edits_are_located_in_texts_without_blanks():
+    rng = random.Random(4)
+    # Made-up Chinese characters in one paragraph.
+    text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(1200))
+    a, b = fingerprint(text), fingerprint(text[:300] + "改" + text[301:])
+    changed = edited_leaves(a, b)
+    assert 0.8 < likeness(a, b) < 1 and 1 <= len(changed) <= 3
+    assert all(part.decode() for part in _leaves(text.encode()))
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, start, want = Tokenizer.from_file(path), 0, []
