@@ -13,6 +13,7 @@ a lost or repeated task leaves behind is never read.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -25,6 +26,7 @@ from typing import BinaryIO
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import regex
 import xxhash
 import zstandard
 from pyspark import Broadcast
@@ -38,17 +40,39 @@ from leadflow.session import new_run_dir
 #: Magic numbers of the seekable zstandard format and of a free skippable frame.
 SEEK_TABLE, SEEK_FOOTER, DOC_IDS = 0x184D2A5E, 0x8F92EAB1, 0x184D2A50
 CHECKSUMS = 0x80
-#: Words whose ids a worker keeps; about 250 bytes each.
+#: Words and parts of words whose ids a worker keeps; about 250 bytes each.
 CACHED_WORDS = 1_000_000
 # Python takes these for white space, tokenizers don't.
 _ODD_SPACE = re.compile("[\x1c-\x1f]")
 
 
+_LATIN = re.compile("[!-~¡-ÿ]+").fullmatch
+
+
+def _piece_pattern(definition: dict) -> str | None:
+    """How a tokenizer cuts normalised words into the pieces that its model sees.
+
+    None unless it normalises by NFC, lower case and white space alone, keeps what one pattern
+    matches and turns that into byte characters; only then can pieces be prepared outside it.
+    """
+    normalizer, cutter = definition.get("normalizer") or {}, definition.get("pre_tokenizer") or {}
+    steps = normalizer.get("normalizers", [])
+    parts = cutter.get("pretokenizers", [])
+    plain = [s["type"] if s["type"] != "Replace" else s["pattern"].get("Regex") for s in steps]
+    if sorted(plain) != ["Lowercase", "NFC", r"\s+"] or [p["type"] for p in parts] != ["Split", "ByteLevel"]:
+        return None
+    split, to_bytes = parts
+    if split["behavior"] != "Removed" or not split["invert"] or to_bytes["use_regex"] or to_bytes["add_prefix_space"]:
+        return None
+    return split["pattern"].get("Regex")
+
+
 class Encoder:
     """Token ids of texts as bytes. Words are encoded once where the tokenizer allows it.
 
     A tokenizer that drops white space and never joins across it gives a text the ids of
-    its words in turn; this is tried out when the tokenizer is loaded.
+    its words in turn; this is tried out when the tokenizer is loaded. Words in Latin-1 letters
+    are cut further by the tokenizer's own pattern, as many differ in case or punctuation only.
     """
 
     def __init__(self, definition: str) -> None:
@@ -57,11 +81,40 @@ class Encoder:
         self._known: dict[str, bytes] = {}
         apart = b"".join(self._encode(["one", "Two,", "3"]))
         self._by_word = self._encode([" one\n Two, \t3 "]) == [apart]
+        settings = json.loads(definition)
+        pattern = _piece_pattern(settings)
+        self._cut = pattern and regex.compile(pattern).findall
+        added = [regex.escape(t["content"]) for t in settings.get("added_tokens", [])]
+        self._special = regex.compile("|".join(added) or "(?!)").search
+        if pattern:
+            to_bytes = self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._bytes = {c: "".join(p for p, _ in to_bytes(chr(c))) for c in range(0xA1, 0x100)}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a piece; a word that is the same text has the same."""
+        found = self._known.get(piece)
+        if found is None:
+            tokens = self._tokenizer.model.tokenize(piece if piece.isascii() else piece.translate(self._bytes))
+            found = self._known[piece] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        others = []
+        for word in words:
+            if not self._cut or not _LATIN(word):
+                others.append(word)
+            elif word.isalpha():
+                self._known[word] = self._piece(word.lower())
+            elif self._special(word):
+                others.append(word)
+            else:
+                self._known[word] = b"".join(map(self._piece, self._cut(word.lower())))
+        self._known.update(zip(others, self._encode(others)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
             return self._encode(texts)
@@ -70,7 +123,7 @@ class Encoder:
         if len(self._known) + len(new) > CACHED_WORDS:
             self._known.clear()
             new = list({w for ws in split if ws for w in ws})
-        self._known.update(zip(new, self._encode(new)))
+        self._learn(new)
         known = self._known.__getitem__
         return [self._encode([t])[0] if ws is None else b"".join(map(known, ws))
                 for t, ws in zip(texts, split)]
