@@ -9,30 +9,31 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.times import time_literal
 from leadflow.operators import stage_log
-from leadflow.plans.scoring import write_snapshot
+from leadflow.schema import STAGE_DAY_COLUMNS
 from leadflow.session import shared_dir
-from leadflow.sources.tables import leads, read_leads, read_table
+from leadflow.sources import snapshots
+from leadflow.sources.tables import read_leads, read_table, table_path
 
 
 def refresh_stage_days(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                        snapshot_root: str | None = None, input_path: str | None = None) -> DataFrame:
-    """Bring stored leads' stages and stage days up to date and write them as a new snapshot.
+    """Bring stored leads' stages and stage days up to date and store them as a new version.
 
-    ``as_of`` is by default the time of the last logged change; ``input_path`` names a snapshot
-    to start from other than the data folder's table. The returned leads carry ``snapshot_path``
+    ``as_of`` is by default the time of the last logged change; ``input_path`` names a stored
+    table to start from other than the data folder's. The returned leads carry ``snapshot_path``
     and ``total_changed``, the number of leads whose stage or counters changed.
     """
     changes = read_table(spark, data_dir, "stage_changes")
     if as_of is None:
         as_of = changes.agg(F.max("changed_at")).first()[0]
-    stored = read_leads(spark, input_path) if input_path else leads(spark, data_dir)
+    version = snapshots.first_version(spark, input_path or table_path(data_dir, "crm_leads"), snapshot_root)
     until = time_literal(as_of, changes.schema["changed_at"].dataType)
-    path, _ = write_snapshot(stage_log.refreshed_leads(stored, changes, until),
-                             snapshot_root or f"{shared_dir(spark)}/snapshots/crm_leads")
-    changed = spark.read.parquet(path).where("changed").count()
-    print(f"stage refresh: {changed} leads changed stage or a counter")
-    out = read_leads(spark, path)
-    out.snapshot_path, out.total_changed = path, changed
+    refreshed = stage_log.refreshed_leads(read_leads(spark, version), changes, until)
+    merge = snapshots.merge_leads(spark, version, refreshed.where("changed").select(
+        "lead_id", "current_stage", *STAGE_DAY_COLUMNS))
+    print(f"stage refresh: {merge.changed} leads changed stage or a counter")
+    out = read_leads(spark, merge.version)
+    out.snapshot_path, out.total_changed = merge.version, merge.changed
     return out
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.schema import LEAD_NAMES
+from leadflow.sources.snapshots import is_version, read_version
 
 TABLES = ("crm_leads", "upload_files", "lead_uploads", "score_requests",
           "rescore_requests", "funnel_stages", "stage_changes")
@@ -21,7 +22,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_leads(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored lead snapshot (a Parquet file or folder) in table column order."""
+    """Scan a stored lead table, a Parquet file or folder or a version, in table column order."""
+    if is_version(path):
+        return read_version(spark, path)
     return spark.read.parquet(path).select(*LEAD_NAMES)
 
 

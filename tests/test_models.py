@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadflow.models import baselines, scorer
 from leadflow.plans import modeling, scoring
 from leadflow.plans.features import baseline_split_rows, distinct_requests
+from leadflow.sources.tables import read_leads
 
 SMALL = scorer.BoostingParams(trees=5)
 
@@ -119,7 +120,7 @@ def test_rescore(spark, sf001, tmp_path):
         assert r.found == (r.lead_id in stored)
         assert (r.conversion_probability is None) == (not r.found)
     updated = {r.lead_id: r.conversion_probability
-               for r in spark.read.parquet(out.snapshot_path).collect()}
+               for r in read_leads(spark, out.snapshot_path).collect()}
     for r in rows:
         if r.found:
             assert updated[r.lead_id] == r.conversion_probability
@@ -129,7 +130,7 @@ def test_rescore_keeps_the_scores_of_an_earlier_snapshot(spark, sf001, tmp_path)
     scored = scoring.score_unscored_leads(spark, sf001, snapshot_root=str(tmp_path))
     out = scoring.rescore_leads(spark, sf001, snapshot_root=str(tmp_path),
                                 input_path=scored.snapshot_path)
-    after = spark.read.parquet(out.snapshot_path)
+    after = read_leads(spark, out.snapshot_path)
     assert after.count() == scored.count()
     assert after.where("conversion_probability IS NULL").count() == 0
     named = out.where("found").select("lead_id")
