@@ -1,68 +1,156 @@
-"""Alerts for leads that sit too long in an early stage, from the live log of stage changes."""
+"""Watching leads move through the stages, from the live log of stage changes.
+
+Spark keeps a small state for every lead and touches it only when the lead changes or when
+one of its timers runs out. Times inside the state are microseconds since 1970, read as UTC.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from leadflow.functions.times import time_literal
+from leadflow.streaming.totals import add_to_totals
 
 STUCK_STAGES = ("inquiry", "engagement")
-_COLUMNS = ["change_id", "lead_id", "changed_at", "stage"]
+#: Changes of one instant can arrive in two micro-batches. Spark drops what is older than its
+#: watermark, so that stays this far behind the log; timers are set earlier by as much.
+DELAY_MS = 1000
+DAY_MS = 86_400_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+CHANGE = "at bigint, change_id bigint, stage string"
 
 
-def open_and_stuck(changes: DataFrame, clock: dt.datetime | None, previous_clock: dt.datetime | None,
-                   days: int) -> tuple[DataFrame, DataFrame]:
-    """The changes to carry over to the next micro-batch, and the new alerts at ``clock``.
+@contextmanager
+def keyed_state(spark: SparkSession):
+    """Start queries in here that keep state per key: Spark supports that with its RocksDB store only."""
+    previous = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, previous)
 
-    ``changes`` holds what the last micro-batch carried over and the new rows. Only changes
-    before ``clock`` are judged: others of the same instant may still arrive, and a stay that
-    ends or begins right then has the same length either way. A stay that was already too
-    long at ``previous_clock`` has had its alert.
-    """
-    time_type = changes.schema["changed_at"].dataType
-    now = time_literal(clock, time_type)
-    in_order = Window.partitionBy("lead_id").orderBy("changed_at", "change_id")
-    stays = (changes.where(F.col("changed_at") < now)
-             .withColumn("before", F.lag("stage").over(in_order))
-             .where(~F.col("before").eqNullSafe(F.col("stage")))
-             .withColumn("left_at", F.lead("changed_at").over(in_order)))
-    carried = (stays.where("left_at IS NULL").select(*_COLUMNS)
-               .unionByName(changes.where(F.col("changed_at") >= now).select(*_COLUMNS)))
-    stuck_at = F.col("changed_at") + F.make_dt_interval(F.lit(days))
-    alerts = (stays.where(F.col("stage").isin(*STUCK_STAGES)
-                          & (stuck_at < F.coalesce(F.col("left_at"), now)))
-              .select("change_id", "lead_id", "stage", F.col("changed_at").alias("entered_at"),
-                      stuck_at.alias("stuck_at")))
-    if previous_clock is not None:
-        alerts = alerts.where(F.col("stuck_at") >= time_literal(previous_clock, time_type))
-    return carried, alerts
+
+class StayWatcher(StatefulProcessor):
+    """Raises an alert once a lead's stay in an early stage has lasted more than ``days`` days."""
+
+    def __init__(self, days: int) -> None:
+        self._days = days
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._stay = handle.getValueState("stay", f"{CHANGE}, alerted boolean")
+        # Changes of the lead's last instant: others may still come in between.
+        self._latest = handle.getListState("latest", CHANGE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        new = [(r.at, r.change_id, r.stage) for r in rows]
+        for at, _, stage in new:
+            if stage in STUCK_STAGES:
+                self._handle.registerTimer(at // 1000 + self._days * DAY_MS + 1 - DELAY_MS)
+        changes = new + [tuple(c) for c in self._latest.get()]
+        return self._judged(key[0], changes, max(changes)[0], still_there=False)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        clock = (timerValues.getCurrentWatermarkInMs() + DELAY_MS) * 1000
+        return self._judged(key[0], [tuple(c) for c in self._latest.get()], clock, still_there=True)
+
+    def _judged(self, lead_id: str, changes: list[tuple], clock: int, still_there: bool) -> Iterator[Row]:
+        """Take in the changes before ``clock``; alerts for stays that have ended, or last, too long."""
+        stay, alerts = self._stay.get(), []
+
+        def judge(until: int) -> bool:
+            late = (stay is not None and stay[2] in STUCK_STAGES and not stay[3]
+                    and until > stay[0] + self._days * DAY_MS * 1000)
+            if late:
+                alerts.append(Row(change_id=stay[1], lead_id=lead_id, stage=stay[2], at=stay[0]))
+            return late
+
+        for change in sorted(c for c in changes if c[0] < clock):
+            if stay is None or stay[2] != change[2]:
+                judge(change[0])
+                stay = (*change, False)
+        if still_there and judge(clock):
+            stay = (*stay[:3], True)
+        if stay is not None:
+            self._stay.update(tuple(stay))
+        waiting = [c for c in changes if c[0] >= clock]
+        if waiting:
+            self._latest.put(waiting)
+        else:
+            self._latest.clear()
+        return iter(alerts)
+
+    def close(self) -> None:
+        pass
+
+
+def _changes(stream: DataFrame) -> DataFrame:
+    time = F.col("changed_at").cast("timestamp")
+    return stream.select("lead_id", "change_id", "stage", time.alias("time"), F.unix_micros(time).alias("at"))
 
 
 def alert_stuck_leads(stream: DataFrame, out_dir: str, checkpoint: str, days: int = 14) -> StreamingQuery:
     """Write an alert once a lead has been in an early stage for more than ``days`` days.
 
     The log must arrive in ``changed_at`` order. Time moves with the log, so an alert comes
-    while the lead is still stuck. Each micro-batch has its own folder of alerts and of
-    carried-over changes (one row per lead), and reads those of the one before: when it is run
-    again after a failure it replaces its own and gives the same alerts.
+    while the lead is still stuck. Repeats of the stage that a lead is in don't begin a new
+    stay. A stopped query goes on where it was, and no alert is lost or repeated.
+    """
+    kind = stream.schema["changed_at"].dataType
+    with keyed_state(stream.sparkSession):
+        alerts = (_changes(stream).withWatermark("time", f"{DELAY_MS} milliseconds").groupBy("lead_id")
+                  .transformWithState(StayWatcher(days), "change_id bigint, lead_id string, stage string, at bigint",
+                                      "append", "eventTime"))
+        entered = F.timestamp_micros("at").cast(kind)
+        return (alerts.select("change_id", "lead_id", "stage", entered.alias("entered_at"),
+                              (entered + F.make_dt_interval(F.lit(days))).alias("stuck_at"))
+                .writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
+
+
+class StageMoves(StatefulProcessor):
+    """Tells for every lead that changes which stage it leaves and which one it now stands in."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._last = handle.getValueState("last", CHANGE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        old = self._last.get()
+        old = old and tuple(old)
+        entered: dict[str, int] = {}
+        last = old
+        for row in rows:
+            change = (row.at, row.change_id, row.stage)
+            entered[row.stage] = max(entered.get(row.stage, row.at), row.at)
+            last = change if last is None else max(last, change)
+        self._last.update(last)
+        moves = {stage: 0 for stage in entered}
+        if old is None or old[2] != last[2]:
+            moves[last[2]] = moves.get(last[2], 0) + 1
+            if old is not None:
+                moves[old[2]] = moves.get(old[2], 0) - 1
+        return iter([Row(stage=s, leads=n, at=entered.get(s)) for s, n in moves.items()])
+
+    def close(self) -> None:
+        pass
+
+
+def count_leads_by_stage(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
+    """Keep a table of how many leads stand in each stage and when one last entered it.
+
+    A lead stands in the stage of its latest change by time, then id, in whatever order the
+    changes arrive. Each micro-batch adds its moves to the totals in ``out_dir``.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes, previous = batch.select(*_COLUMNS), None
-        clock = batch.agg(F.max("changed_at")).first()[0]
-        if batch_id > 0:
-            carried = spark.read.parquet(f"{out_dir}/open/batch={batch_id - 1}")
-            previous = carried.agg(F.max("clock")).first()[0]
-            changes = changes.unionByName(carried.select(*_COLUMNS))
-            clock = max((t for t in (clock, previous) if t is not None), default=None)
-        carried, alerts = open_and_stuck(changes, clock, previous, days)
-        alerts.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
-        (carried.withColumn("clock", time_literal(clock, batch.schema["changed_at"].dataType))
-         .write.mode("overwrite").parquet(f"{out_dir}/open/batch={batch_id}"))
-
-    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    with keyed_state(stream.sparkSession):
+        moves = _changes(stream).groupBy("lead_id").transformWithState(
+            StageMoves(), "stage string, leads bigint, at bigint", "update", "none").select(
+            "stage", "leads", F.timestamp_micros("at").cast(stream.schema["changed_at"].dataType).alias("last_entered"))
+        return (moves.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+                .foreachBatch(lambda batch, number: add_to_totals(
+                    batch, number, out_dir, ["stage"], {"leads": F.sum, "last_entered": F.max}))
+                .trigger(availableNow=True).start())
