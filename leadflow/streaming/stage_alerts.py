@@ -36,55 +36,67 @@ def keyed_state(spark: SparkSession):
 
 
 class StayWatcher(StatefulProcessor):
-    """Raises an alert once a lead's stay in an early stage has lasted more than ``days`` days."""
+    """Raises an alert once a lead's stay in an early stage has lasted more than ``days`` days.
+
+    A lead's state is its current stay and its changes of the last instant, as others may
+    still come in between. One read and one write of it per call keep the exchange with
+    the state store short. Only a stay that is still going on has a timer.
+    """
 
     def __init__(self, days: int) -> None:
         self._days = days
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._stay = handle.getValueState("stay", f"{CHANGE}, alerted boolean")
-        # Changes of the lead's last instant: others may still come in between.
-        self._latest = handle.getListState("latest", CHANGE)
+        self._state = handle.getValueState(
+            "lead", f"{CHANGE}, alerted boolean, last_at bigint, ids array<bigint>, stages array<string>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        new = [(r.at, r.change_id, r.stage) for r in rows]
-        for at, _, stage in new:
-            if stage in STUCK_STAGES:
-                self._handle.registerTimer(at // 1000 + self._days * DAY_MS + 1 - DELAY_MS)
-        changes = new + [tuple(c) for c in self._latest.get()]
-        return self._judged(key[0], changes, max(changes)[0], still_there=False)
+        stay, waiting = self._read()
+        changes = sorted([*waiting, *((r.at, r.change_id, r.stage) for r in rows)])
+        at, _, stage = changes[-1]
+        stay, waiting, alerts = self._judged(key[0], stay, changes, at)
+        self._write(stay, waiting)
+        if stage in STUCK_STAGES:
+            goes_on = stay is not None and all(c[2] == stay[2] for c in waiting)
+            since = stay[0] if goes_on else at
+            self._handle.registerTimer(since // 1000 + self._days * DAY_MS + 1 - DELAY_MS)
+        return iter(alerts)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        stay, waiting = self._read()
         clock = (timerValues.getCurrentWatermarkInMs() + DELAY_MS) * 1000
-        return self._judged(key[0], [tuple(c) for c in self._latest.get()], clock, still_there=True)
-
-    def _judged(self, lead_id: str, changes: list[tuple], clock: int, still_there: bool) -> Iterator[Row]:
-        """Take in the changes before ``clock``; alerts for stays that have ended, or last, too long."""
-        stay, alerts = self._stay.get(), []
-
-        def judge(until: int) -> bool:
-            late = (stay is not None and stay[2] in STUCK_STAGES and not stay[3]
-                    and until > stay[0] + self._days * DAY_MS * 1000)
-            if late:
-                alerts.append(Row(change_id=stay[1], lead_id=lead_id, stage=stay[2], at=stay[0]))
-            return late
-
-        for change in sorted(c for c in changes if c[0] < clock):
-            if stay is None or stay[2] != change[2]:
-                judge(change[0])
-                stay = (*change, False)
-        if still_there and judge(clock):
-            stay = (*stay[:3], True)
-        if stay is not None:
-            self._stay.update(tuple(stay))
-        waiting = [c for c in changes if c[0] >= clock]
-        if waiting:
-            self._latest.put(waiting)
-        else:
-            self._latest.clear()
+        stay, waiting, alerts = self._judged(key[0], stay, waiting, clock)
+        if alerts:
+            self._write(stay, waiting)
         return iter(alerts)
 
+    def _read(self) -> tuple[tuple | None, list[tuple]]:
+        state = self._state.get()
+        if state is None:
+            return None, []
+        *stay, last_at, ids, stages = state
+        return None if stay[1] is None else tuple(stay), [(last_at, i, s) for i, s in zip(ids, stages)]
+
+    def _write(self, stay: tuple | None, waiting: list[tuple]) -> None:
+        self._state.update((*(stay or (None, None, None, None)), waiting[0][0] if waiting else None,
+                            [c[1] for c in waiting], [c[2] for c in waiting]))
+
+    def _judged(self, lead_id: str, stay: tuple | None, changes: list[tuple], clock: int) -> tuple:
+        """Take in the changes before ``clock``. A stay that a change at ``clock`` ends lasts until then as well."""
+        alerts = []
+        longest = self._days * DAY_MS * 1000
+        for change in [*changes, None]:
+            until = clock if change is None else change[0]
+            if until == clock or stay is None or change[2] != stay[2]:
+                if stay is not None and stay[2] in STUCK_STAGES and not stay[3] and until > stay[0] + longest:
+                    alerts.append(Row(change_id=stay[1], lead_id=lead_id, stage=stay[2], at=stay[0]))
+                    stay = (*stay[:3], True)
+                if until == clock:
+                    break
+                stay = (*change, False)
+        return stay, [c for c in changes if c[0] >= clock], alerts
+
     def close(self) -> None:
         pass
 
