@@ -137,9 +137,22 @@ class Page(HTMLParser):
         node.length += len(data)
         node.marks += data.count(".") + data.count(",")
 
+    def noise(self) -> list[int]:
+        """For each element, the words against it on itself and around it, inside the nearest article or body.
+
+        What stands in a comment section or an advert is recognised by this even if it reads like an article.
+        """
+        found = []
+        for n in self.nodes:
+            if n.tag in ("html", "body", "article", "main"):
+                found.append(0)
+            else:
+                found.append(len(n.words & NOISE_WORDS) + found[n.parent])
+        return found
+
     def features(self) -> np.ndarray:
         """One row per element."""
-        rows, whole = [], max(1, self.nodes[0].length)
+        rows, whole, noise = [], max(1, self.nodes[0].length), self.noise()
         same = Counter((n.parent, n.tag) for n in self.nodes)
         for i, n in enumerate(self.nodes):
             beside = len(self.nodes[n.parent].children) if i else 1
@@ -148,17 +161,21 @@ class Page(HTMLParser):
                 n.depth, len(n.children), beside, same[n.parent, n.tag], log1p(n.length), n.length / whole,
                 n.linked / text, n.marks / text, len(n.children) / text,
                 len(n.words & NOISE_WORDS), len(n.words & ARTICLE_WORDS), n.tag == "p", n.tag == "a",
-                n.tag in ("li", "ul", "ol"), n.tag[0] == "h" and n.tag[1:].isdigit()))
+                n.tag in ("li", "ul", "ol"), n.tag[0] == "h" and n.tag[1:].isdigit(), noise[i]))
         return np.array(rows, np.float64)
 
     def marked(self) -> list[int] | None:
-        """For each element, whether it is in or around the marked article; None without a mark."""
+        """For each element, whether it is in or around the marked article; None without a mark.
+
+        Comments, adverts and the like inside an article are no part of it.
+        """
         label = [int(n.tag in ("article", "main")) for n in self.nodes]
         if not any(label):
             return None
         around = [i for i, x in enumerate(label) if x]
+        noise = self.noise()
         for i, n in enumerate(self.nodes[1:], 1):
-            label[i] |= label[n.parent]
+            label[i] |= label[n.parent] and not noise[i]
         for i in around:
             while (i := self.nodes[i].parent) >= 0:
                 label[i] = 1

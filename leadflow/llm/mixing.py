@@ -79,33 +79,57 @@ def _places(sized: DataFrame) -> DataFrame:
             .drop("start", "bucket", "order"))
 
 
-def _slots(targets: DataFrame, slots: int) -> DataFrame:
-    """The schedule: (``slot``, ``source``, ``block``)."""
+def _turns(targets: DataFrame) -> DataFrame:
+    """Cut every source into equal blocks; ``turns`` of them in order, again and again, make ``wanted`` words.
+
+    ``width`` is a block's number of words. The last turn ends where the wanted words do.
+    """
+    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    passes = F.floor(F.col("wanted") / F.col("source_size"))
+    rest = F.col("wanted") - passes * F.col("source_size")
+    return (targets.where("target > 0").withColumn("wanted", F.round("target").cast("bigint"))
+            .withColumn("width", F.ceil(F.col("source_size") / blocks))
+            .withColumn("blocks", F.ceil(F.col("source_size") / F.col("width")))
+            .withColumn("turns", passes * F.col("blocks") + F.ceil(rest / F.col("width")))
+            .select("source", "source_size", "wanted", "width", "blocks", "turns"))
+
+
+def _slots(turns: DataFrame, slots: int) -> DataFrame:
+    """The schedule: (``slot``, ``source``, ``block``, ``end``), the last being the first word not to take.
+
+    Turns that a source's share of the points leaves over, a few at most, come at the end.
+    """
     up_to = Window.orderBy(F.asc_nulls_last("source"))
-    share = F.sum("target").over(up_to) / F.sum("target").over(Window.partitionBy())
-    spans = (targets.where("target > 0")
-             .withColumn("end", F.round(share * POINTS).cast("bigint"))
+    share = F.sum("turns").over(up_to) / F.sum("turns").over(Window.partitionBy())
+    spans = (turns.withColumn("end", F.round(share * POINTS).cast("bigint"))
              .withColumn("begin", F.coalesce(F.lag("end").over(up_to), F.lit(0))))
     width = POINTS // CELLS
-    spans = spans.withColumn("cell", F.explode(F.sequence(
-        F.floor(F.col("begin") / width), F.floor(F.greatest("begin", F.col("end") - 1) / width))))
-    points = (targets.sparkSession.range(slots).withColumnRenamed("id", "slot")
+    spans = spans.select("source", "turns", "begin", "end", F.explode(F.sequence(
+        F.floor(F.col("begin") / width), F.floor(F.greatest("begin", F.col("end") - 1) / width))).alias("cell"))
+    points = (turns.sparkSession.range(slots).withColumnRenamed("id", "slot")
               .withColumn("point", F.pmod(F.pmod("slot", F.lit(POINTS)) * GOLDEN, F.lit(POINTS)))
               .withColumn("cell", F.floor(F.col("point") / width)))
     drawn = (points.join(spans, "cell").where("point >= begin AND point < end")
              .withColumn("part", F.floor(F.col("slot") / SLOTS_PER_GROUP))
-             .select("slot", "source", "part", "source_size"))
-    counts = drawn.groupBy("source", "part").agg(F.count("*").alias("n"))
+             .select("slot", "source", "part"))
+    counts = stored(drawn.groupBy("source", "part").agg(F.count("*").alias("n")), "slots")
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)
-    counts = counts.select(F.col("source").alias("s"), F.col("part").alias("p"),
+    before = counts.select(F.col("source").alias("s"), F.col("part").alias("p"),
                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     inside = Window.partitionBy("source", "part").orderBy("slot")
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    return (drawn.join(counts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
-            .withColumn("turn", F.col("before") + F.row_number().over(inside) - 1)
-            .where(F.col("turn") < blocks * MAX_REPEATS)
-            .select("slot", "source", F.pmod("turn", blocks).alias("block")))
+    placed = (drawn.join(before, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
+              .select("slot", "source", (F.col("before") + F.row_number().over(inside) - 1).alias("turn")))
+    had = counts.groupBy(F.col("source").alias("s")).agg(F.sum("n").alias("had"))
+    left = (turns.join(had, F.col("source").eqNullSafe(F.col("s")), "left")
+            .withColumn("had", F.coalesce("had", F.lit(0))).where("had < turns")
+            .select("source", F.explode(F.sequence("had", F.col("turns") - 1)).alias("turn")))
+    last = Window.orderBy("turn", F.asc_nulls_last("source"))
+    placed = placed.union(left.select((F.lit(slots) + F.row_number().over(last) - 1).alias("slot"), "source", "turn"))
+    own = turns.withColumnRenamed("source", "s")
+    return (placed.join(own, F.col("source").eqNullSafe(F.col("s"))).where(F.col("turn") < F.col("turns"))
+            .select("slot", "source", F.pmod("turn", "blocks").alias("block"),
+                    (F.col("wanted") - F.floor(F.col("turn") / F.col("blocks")) * F.col("source_size")).alias("end")))
 
 
 def schedule_mix(sized: DataFrame, targets: DataFrame) -> DataFrame:
@@ -113,19 +137,23 @@ def schedule_mix(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
     ``sized`` has (``doc_id``, ``source``, ``size``, ``first``). Returns ``slot``,
     ``source``, ``doc_id``, ``first`` and the piece's words as ``from_word`` (counted
-    from 0) and ``n_words``.
+    from 0) and ``n_words``. Every source gives its target, rounded to whole words.
     """
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    slots = _slots(targets, -(-total // BLOCK_WORDS)).withColumnRenamed("source", "s")
+    turns = stored(_turns(targets), "turns")
+    total = turns.agg(F.sum("turns")).first()[0] or 0
+    slots = _slots(turns, total).withColumnRenamed("source", "s")
+    widths = turns.select(F.col("source").alias("w"), "width")
     last = F.col("first") + F.col("size") - 1
-    pieces = (sized.where("size > 0")
-              .withColumn("b", F.explode(F.sequence(F.floor(F.col("first") / BLOCK_WORDS),
-                                                    F.floor(last / BLOCK_WORDS))))
-              .withColumn("from_word", F.greatest(F.lit(0), F.col("b") * BLOCK_WORDS - F.col("first")))
-              .withColumn("n_words", F.least(last + 1, (F.col("b") + 1) * BLOCK_WORDS)
-                          - F.col("first") - F.col("from_word")))
+    pieces = (sized.where("size > 0").join(widths, F.col("source").eqNullSafe(F.col("w")))
+              .withColumn("b", F.explode(F.sequence(F.floor(F.col("first") / F.col("width")),
+                                                    F.floor(last / F.col("width")))))
+              .withColumn("begin", F.greatest("first", F.col("b") * F.col("width")))
+              .withColumn("until", F.least(last + 1, (F.col("b") + 1) * F.col("width"))))
     same = F.col("source").eqNullSafe(F.col("s")) & (F.col("b") == F.col("block"))
-    return pieces.join(slots, same).select("slot", "source", "doc_id", "first", "from_word", "n_words")
+    return (pieces.join(slots, same).withColumn("n_words", F.least("until", "end") - F.col("begin"))
+            .where("n_words > 0")
+            .select("slot", "source", "doc_id", "first",
+                    (F.col("begin") - F.col("first")).alias("from_word"), "n_words"))
 
 
 def mix_sources(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:

@@ -118,10 +118,20 @@ def test_mix_comes_near_its_targets(docs):
     for r in rows:
         taken[r.source] += r.taken
         target[r.source] = r.target
-    assert all(abs(taken[s] - t) <= 3 * 64 for s, t in target.items())
+    assert all(taken[s] == round(t) for s, t in target.items())
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(5)).collect()))
 
 
+def test_small_sources_meet_their_targets_to_the_word(spark):
+    # Made-up sources of 21 to 100 words beside a large one.
+    sizes = {"a": [1, 20], "b": [30], "c": [64, 36], "d": [100], "e": [700] * 30, None: [1]}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate((s, n) for s, ns in sizes.items() for n in ns)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    for source in sizes:
+        own = [r for r in mixed if r.source == source]
+        assert sum(r.taken for r in own) == round(own[0].target) and all(r.taken <= 3 * r.size for r in own)
+
+
 def test_mixed_rows_may_share_an_id_or_have_none(spark):
     rows = [(i, f"text {k} " + "word " * 100, "x") for k, i in enumerate([1, 7, 7, 7, None, None])]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import json
 import os
 import random
 import zlib
@@ -17,7 +18,7 @@ from leadflow.llm.language_id import fit_languages, identify_languages
 from leadflow.llm.main_text import Page, extract_main_text, fit_trees
 from leadflow.llm.token_files import read_frames, tokenized, write_token_files
 from leadflow.llm.toxicity import fit_toxicity, score_toxicity
-from leadflow.llm.warc import normalised_records, record, split_members
+from leadflow.llm.warc import normalise_archives, normalised_records, payload, record, split_members
 from tests.llm.rows import SCHEMA, documents, sentence
 
 
@@ -106,6 +107,17 @@ def test_archives_get_a_member_per_record(spark, tmp_path):
     got = {r.record_id: (r.read_bytes, r.read_digest) for r in normalised_records(paths).collect()}
     payloads = [b.partition(b"\r\n\r\n")[2] for b in bodies]
     assert got == {f"<{i}>": (len(p), hashlib.sha256(p).hexdigest()) for i, p in enumerate(payloads)}
+    # Any record can be read alone by its line in the file beside the archive.
+    out = io.BytesIO()
+    entries = list(split_members(io.BytesIO(whole), out))
+    folder = tmp_path / "out"
+    normalise_archives(paths, f"file://{folder}").count()
+    lines = [(f, json.loads(line)) for f in folder.glob("*.idx") for line in f.read_text().splitlines()]
+    assert [entry for _, entry in lines] == entries
+    name, last = lines[-1]
+    with open(str(name).removesuffix(".idx"), "rb") as archive:
+        archive.seek(last["offset"])
+        assert payload(archive.read(last["length"])) == payloads[-1]
     with pytest.raises((ValueError, EOFError)):
         list(split_members(io.BytesIO(whole[:len(whole) // 2]), io.BytesIO()))
 
@@ -125,6 +137,15 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([r[:3] for r in rows], "page_id bigint, url string, html string")
     got = {r.page_id: r.text for r in extract_main_text(pages, fit_trees(pages)).collect()}
     assert got == {r[0]: r[3] for r in rows}
+    # Made-up comments and an advert inside the article, and pages that mark no article.
+    trees, good = fit_trees(pages), "A long first line, with words. And more of them, as in any article."
+    for before, after in (("<article>", "</article>"), ("<div class=post>", "</div>")):
+        for inner in ("<section class=comments><h3>Comments</h3><div><p>Nice one, thanks. I agree, fully.</p></div></section>",
+                      "<ul id=comment-list><li><p>First! So true, all of it.</p></li></ul>", "<div class=promo><p>Buy, now.</p></div>"):
+            odd = [(0, "u", page(f"<h1>Title</h1><p>{good}</p><p>{good}</p>{inner}").replace("<article>", before)
+                    .replace("</article>", after))]
+            found = extract_main_text(spark.createDataFrame(odd, pages.schema), trees).first().text
+            assert found == f"Title\n\n{good}\n\n{good}", (before, inner)
     assert extract_main_text(pages.limit(0), fit_trees(pages.limit(0))).count() == 0
     assert len(Page("<p>a<p>b").nodes) == 3
 
