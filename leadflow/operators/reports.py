@@ -153,7 +153,7 @@ def analytics_overview(df: DataFrame, stages: DataFrame, start_date: str | None
     One ``groupingSets`` aggregation computes the source, city, course,
     stage, counselor and month groups in a single scan and a single shuffle;
     the funnel section fills absent stages with 0 and the stuck section lists
-    the stuck leads.
+    the stuck leads, each with their number as ``total_leads``.
     """
     rows = year_month(created_between(df, start_date, end_date))
     keys = ["source", "city", "course_interest", "current_stage", "counselor_id", "year", "month"]
@@ -199,8 +199,9 @@ def analytics_overview(df: DataFrame, stages: DataFrame, start_date: str | None
         avg_calls=F.when(is_counselors, F.coalesce("avg_calls_", F.lit(0.0))),
         avg_whatsapp_messages=F.when(is_counselors, F.coalesce("avg_msgs", F.lit(0.0)))))
 
-    stuck = open_stuck(rows).select(*_overview_row(
-        section=F.lit("stuck_leads"), lead_id=F.col("lead_id"),
+    found = open_stuck(rows)
+    stuck = found.select(*_overview_row(
+        section=F.lit("stuck_leads"), lead_id=F.col("lead_id"), total_leads=found.select(F.count(F.lit(1))).scalar(),
         counselor_id=F.col("counselor_id"), current_stage=F.col("current_stage")))
     return grouped.unionByName(stuck)
 

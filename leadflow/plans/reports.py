@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.operators import reports, worklists
+from leadflow.operators import daily_sums, reports, worklists
+from leadflow.session import new_run_dir
 from leadflow.sources.tables import leads, read_table
 
 
@@ -124,6 +125,13 @@ def stage_dwell_by_counselor(spark: SparkSession, data_dir: str, days: int = 14)
     return reports.stage_dwell(leads(spark, data_dir), days, by="counselor_id")
 
 
+def daily_report_sums(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sums per creation date that ``reports_from_sums`` answers any date range from."""
+    out_dir = out_dir or new_run_dir(spark, "daily_sums")
+    daily_sums.daily_sums(leads(spark, data_dir)).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 # Shared SQL fragments for the rate columns.
 _RATE = """count(*) AS total_leads,
        CAST(sum(converted) AS BIGINT) AS converted_leads,
@@ -296,7 +304,7 @@ UNION ALL SELECT 'counselors', counselor_id, NULL, NULL, {rate},
   FROM r GROUP BY counselor_id
 UNION ALL SELECT 'monthly', NULL, substr(created_date, 1, 4), substr(created_date, 6, 2), {rate},
                  {null_avgs}, NULL, NULL, NULL FROM r GROUP BY 3, 4
-UNION ALL SELECT 'stuck_leads', NULL, NULL, NULL, NULL, NULL, NULL, {null_avgs},
+UNION ALL SELECT 'stuck_leads', NULL, NULL, NULL, count(*) OVER (), NULL, NULL, {null_avgs},
                  lead_id, counselor_id, current_stage
   FROM r WHERE converted = 0 AND (days_in_inquiry_stage > 14 OR days_in_engagement_stage > 14)
 """
@@ -361,3 +369,11 @@ SELECT d.band, d.position, coalesce(c.n, 0) AS total_leads, coalesce(c.k, 0) AS
          AS conversion_rate
 FROM d LEFT JOIN c USING (band)
 """
+
+DAILY_REPORT_SUMS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{section}' AS section, created_date, {group} AS group_value, count(*) AS leads,
+       CAST(sum(converted) AS BIGINT) AS converted_leads,
+       CAST(sum(form_completion_percentage) AS BIGINT) AS form_sum, count(form_completion_percentage) AS form_count,
+       CAST(sum(total_calls) AS BIGINT) AS calls_sum, count(total_calls) AS calls_count,
+       CAST(sum(total_whatsapp_messages) AS BIGINT) AS messages_sum, count(total_whatsapp_messages) AS messages_count
+FROM crm_leads GROUP BY created_date, {group}""" for section, group in daily_sums.SECTIONS.items())
