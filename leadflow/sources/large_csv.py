@@ -34,9 +34,11 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"))
     order = [F.col("block").asc(), F.col("at").asc()]
     counted = running_totals(lines, order, ["quotes", "lines"]).where("cum_lines > 1").select(
-        "block", "at", "value", (F.col("cum_quotes") % 2 == 1).alias("goes_on"),
+        "block", "at", "value", "cum_lines", (F.col("cum_quotes") % 2 == 1).alias("goes_on"),
         ((F.col("cum_quotes") - F.col("quotes")) % 2 == 0).cast("int").alias("begins"))
-    whole = counted.where("begins = 1 AND NOT goes_on").select("value")
+    # The condition is part of the text too: Spark may apply a reader's filter, and so parse, before this one.
+    alone = F.expr("cum_lines > 1 AND begins = 1 AND NOT goes_on")
+    whole = counted.where(alone).select(F.when(alone, F.col("value")).alias("value"))
     parts = running_totals(counted.where("begins = 0 OR goes_on"), order, ["begins"])
     line = F.array_sort(F.collect_list(F.struct("block", "at", "value")))
     joined = parts.groupBy("cum_begins").agg(F.array_join(F.transform(line, lambda x: x["value"]), "\n").alias("value"))

@@ -69,7 +69,10 @@ def test_a_large_csv_is_read_in_pieces_and_whole(spark, tmp_path):
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
         assert spark.read.text(str(path)).rdd.getNumPartitions() > 8
-        got = [tuple(r) for r in read_large_csv(spark, str(path), schema).collect()]
+        read = read_large_csv(spark, str(path), schema)
+        got = [tuple(r) for r in read.collect()]
+        # A filter on the result must not make Spark parse lines that are no records.
+        assert read.where("notes LIKE '%a%'").count() == sum("a" in r[3] for r in rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(got) == rows if None not in {r[1] for r in rows} else sorted(got, key=lambda r: r[0]) == rows
