@@ -16,6 +16,12 @@ def upload_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                  read_table(spark, data_dir, "lead_uploads"))
 
 
+def upload_line_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault of every uploaded file by line and column, so that a file can be mended in one go."""
+    return uploads.line_faults(read_table(spark, data_dir, "upload_files"),
+                               read_table(spark, data_dir, "lead_uploads"))
+
+
 def duplicate_lead_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead ids repeated on several lines of one uploaded file."""
     return uploads.duplicate_keys(read_table(spark, data_dir, "lead_uploads"))
@@ -118,3 +124,17 @@ SELECT upload_id, lead_id, count(*) AS occurrences, min(line_no) AS first_line,
 FROM lead_uploads WHERE lead_id IS NOT NULL
 GROUP BY upload_id, lead_id HAVING count(*) > 1
 """
+
+_FAULT_LINES = """FROM lead_uploads JOIN (SELECT upload_id, list_transform(string_split(header, ','),
+                  lambda x: trim(x, ' ')) AS names FROM upload_files) USING (upload_id)"""
+UPLOAD_LINE_ERRORS_SQL = "\nUNION ALL ".join(
+    [f"""SELECT upload_id, 1 AS line_no, '{c}' AS column_name, 'missing_columns' AS problem, CAST(NULL AS VARCHAR) AS value
+FROM upload_files WHERE NOT list_contains(list_transform(string_split(header, ','), lambda x: trim(x, ' ')), '{c}')"""
+     for c in _NAMES]
+    + [f"""SELECT upload_id, line_no, '{c}', 'bad_integer', {c} {_FAULT_LINES}
+WHERE list_contains(names, '{c}') AND {_bad_int_sql(c)}""" for c in _INTS]
+    + [f"""SELECT upload_id, line_no, 'lead_id', 'missing_key', lead_id {_FAULT_LINES}
+WHERE list_contains(names, 'lead_id') AND (lead_id IS NULL OR lead_id IN {_MISSING})""",
+       f"""(SELECT upload_id, line_no, 'lead_id', 'repeated_key', lead_id {_FAULT_LINES}
+WHERE list_contains(names, 'lead_id') AND lead_id NOT IN {_MISSING}
+QUALIFY count(*) OVER (PARTITION BY upload_id, lead_id) > 1)"""])

@@ -228,3 +228,19 @@ def test_upload_history_counts_add_up(spark, sf001):
         assert r.leads == r.new_leads + r.changed_leads + r.unchanged_leads
         assert r.removed_leads == stored - r.changed_leads - r.unchanged_leads
         assert 0 <= r.seen_before <= r.leads
+
+
+def test_line_faults_match_sql_and_verdicts(spark, sf001):
+    faults = upload_jobs.upload_line_errors(spark, sf001)
+    assert_same(faults, sf001, upload_jobs.UPLOAD_LINE_ERRORS_SQL)
+    rejected = upload_jobs.upload_file_report(spark, sf001).where("status = 'rejected'")
+    assert {r.upload_id for r in faults.select("upload_id").collect()} == {r.upload_id for r in rejected.collect()}
+
+
+def test_each_fault_of_a_line_is_listed(spark):
+    # Made-up lines: one with two faults, and an id on two lines.
+    files, lines = _frames(
+        spark, [_line(1, 2, "a", total_calls="x", converted=""), _line(1, 3, "a")], [(1, FULL)])
+    got = sorted((r.line_no, r.column_name, r.problem, r.value) for r in uploads.line_faults(files, lines).collect())
+    assert got == [(2, "converted", "bad_integer", ""), (2, "lead_id", "repeated_key", "a"),
+                   (2, "total_calls", "bad_integer", "x"), (3, "lead_id", "repeated_key", "a")]
