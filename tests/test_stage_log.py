@@ -60,6 +60,17 @@ def test_alerts_come_once_and_in_time_however_the_log_is_cut(spark, tmp_path):
         assert len(seen) == 3 and set(seen) == want
 
 
+def test_a_change_that_arrives_late_still_raises_its_alert(spark, tmp_path):
+    # A made-up log; the first change of lead b comes after the log has moved on by weeks.
+    log = [(1, "a", START, "application"), (3, "a", START + 20 * DAY, "payment"),
+           (4, "a", START + 21 * DAY, "enrollment"), (2, "b", START + DAY, "inquiry")]
+    for row in log:
+        _append(spark, tmp_path / "log", [row])
+        alerts = streams.stuck_alerts_to_folder(spark, str(tmp_path / "log"), str(tmp_path / "out"),
+                                                str(tmp_path / "checkpoint"))
+    assert [(r.change_id, r.stuck_at) for r in alerts.collect()] == [(2, START + 15 * DAY)]
+
+
 def test_drift_is_one_for_disjoint_values_and_null_without_values(spark):
     schema = "t string, x int, y double"
     old = spark.createDataFrame([("a", 1, 1.0), ("a", 2, float("nan")), (None, 3, None)], schema)
