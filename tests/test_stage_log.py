@@ -8,6 +8,7 @@ import pytest
 
 from leadflow.operators.drift import field_drift
 from leadflow.operators.metrics import quality_by_group
+from leadflow.operators.stage_log import stage_progression
 from leadflow.plans import scoring, stage_log, streams, uploads
 from leadflow.schema import UPLOAD_NAMES
 from leadflow.sources.history import lead_versions, leads_as_of
@@ -71,6 +72,12 @@ def test_a_change_that_arrives_late_still_raises_its_alert(spark, tmp_path):
     assert [(r.change_id, r.stuck_at) for r in alerts.collect()] == [(2, START + 15 * DAY)]
 
 
+def test_progression_is_the_same_from_many_small_tasks(spark, sf001):
+    log, stages = (spark.read.parquet(f"{sf001}/{n}.parquet") for n in ("stage_changes", "funnel_stages"))
+    small = stage_progression(log, stages, changes_per_task=50)
+    assert small.exceptAll(stage_progression(log, stages)).isEmpty() and small.count() == stages.count()
+
+
 def test_drift_is_one_for_disjoint_values_and_null_without_values(spark):
     schema = "t string, x int, y double"
     old = spark.createDataFrame([("a", 1, 1.0), ("a", 2, float("nan")), (None, 3, None)], schema)
