@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow.models import baselines, scorer
+from leadflow.models.inputs import spread_for_training
 from leadflow.plans import modeling, scoring
 from leadflow.plans.features import baseline_split_rows, distinct_requests
 from leadflow.sources.tables import read_leads
@@ -171,3 +172,9 @@ def test_scorer_drift_by_month(spark, sf001):
     for r in out:
         assert 0.0 <= r.mean_probability <= 1.0 and 0.0 <= r.observed_rate <= 1.0
         assert abs(r.gap - (r.mean_probability - r.observed_rate)) < 1e-12
+
+
+def test_large_training_input_gets_more_partitions_than_cores(spark):
+    rows = spark.range(0, 100, 1, 4)
+    assert spread_for_training(rows, rows_per_partition=10).rdd.getNumPartitions() == 10
+    assert spread_for_training(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
